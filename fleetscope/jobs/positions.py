@@ -36,15 +36,16 @@ VEHICLES_ABOVE_50_SQL = (
     "SELECT count(*) AS n_vehicles FROM (SELECT DISTINCT id FROM positions WHERE speed_kmh > 50) t"
 )
 EXAMPLE_HOUR_REPORT_SQL = f"SELECT {_STATS}, {_FAST_VEHICLES} FROM positions WHERE {_SPAN}"
-SAMPLES_BY_SPEED_SQL = (
-    "SELECT * FROM positions ORDER BY speed_kmh ASC NULLS FIRST, id ASC NULLS FIRST, "
-    "timestamp ASC NULLS FIRST, odometer ASC NULLS FIRST"
+_SPEED_ORDER = (
+    "speed_kmh ASC NULLS FIRST, id ASC NULLS FIRST, timestamp ASC NULLS FIRST, odometer ASC NULLS FIRST, "
+    "type ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, acceleration ASC NULLS FIRST, "
+    "distance ASC NULLS FIRST, pos ASC NULLS FIRST, lane ASC NULLS FIRST"
 )
+SAMPLES_BY_SPEED_SQL = f"SELECT * FROM positions ORDER BY {_SPEED_ORDER}"
 SLOWEST_20_SAMPLES_SQL = SAMPLES_BY_SPEED_SQL + " LIMIT 20"
-SLOWEST_20_SAMPLES_PER_TYPE_SQL = """
+SLOWEST_20_SAMPLES_PER_TYPE_SQL = f"""
 SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY type ORDER BY speed_kmh ASC NULLS FIRST, id ASC NULLS FIRST,
-                               timestamp ASC NULLS FIRST, odometer ASC NULLS FIRST)::INTEGER AS rank
+  SELECT *, row_number() OVER (PARTITION BY type ORDER BY {_SPEED_ORDER})::INTEGER AS rank
   FROM positions) t
 WHERE rank <= 20
 """

@@ -2,9 +2,10 @@
 
 A single report is one aggregate over the selected samples: the statistics
 and the distinct count of fast vehicles share one scan. Many requests are
-answered without pairing samples with requests: each request becomes a set of
-conditional aggregates over one scan, and the per-request vehicle counts come
-from one aggregate per vehicle followed by a global sum.
+answered in one scan: every sample is matched against the (bounded) request
+table shipped with the plan, only the requests selecting it are kept, and one
+partial aggregate per request follows, so no sample is paired with a request
+that does not select it and no join or shuffle of samples is needed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema
+from ..functions import statistics_columns
 from ..functions.predicates import ts_literal
 from ..operators.metrics import report_summary
 from ..operators.selection import samples_above_threshold, select_samples
@@ -103,10 +105,8 @@ def request_condition(req: ReportRequest) -> Column:
     return cond
 
 
-# Requests answered by one scan; larger batches are split into several scans.
-DEFAULT_REQUESTS_PER_SCAN = 100
 # Request tables are parameter tables; larger ones are refused.
-MAX_REQUESTS = 100_000
+MAX_REQUESTS = 10_000
 
 
 def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list[ReportRequest]:
@@ -117,91 +117,116 @@ def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list
     return [_to_request(r) for r in rows]
 
 
-def _chunks(items, size):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
+def _sql_string(value: str | None) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _per_request_rows(agg_row: DataFrame, reqs: list[ReportRequest], fields: list[str]) -> DataFrame:
-    """Turn one wide row (column f"{field}_{i}") into one row per request."""
-    structs = [
-        F.struct(F.lit(r.request_id).cast("long").alias("request_id"), *[F.col(f"{f}_{i}").alias(f) for f in fields])
-        for i, r in enumerate(reqs)
-    ]
-    return agg_row.select(F.inline(F.array(*structs)))
+def _sql_long(value: int | None) -> str:
+    return "CAST(NULL AS BIGINT)" if value is None else f"{int(value)}L"
 
 
-def batch_speed_reports(
-    positions: DataFrame,
-    requests: DataFrame,
-    *,
-    requests_per_scan: int = DEFAULT_REQUESTS_PER_SCAN,
-) -> DataFrame:
+def _sql_double(value: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _requests_literal(reqs: list[ReportRequest]) -> Column:
+    """The requests as one array literal, shipped with the plan to every task.
+
+    It is written as one SQL expression so the plan is built in one parse,
+    whatever the number of requests.
+    """
+    structs = []
+    for r in reqs:
+        s, w, n, e = r.box if r.box is not None else (None, None, None, None)
+        structs.append(
+            "named_struct("
+            f"'request_id', {_sql_long(r.request_id)}, "
+            f"'vehicle_type', {_sql_string(r.vehicle_type)}, "
+            f"'start_us', {_sql_long(r.start_us)}, 'end_us', {_sql_long(r.end_us)}, "
+            f"'south', {_sql_double(s)}, 'west', {_sql_double(w)}, "
+            f"'north', {_sql_double(n)}, 'east', {_sql_double(e)}, "
+            f"'measure_no', {schema.MEASURES.index(r.measure) + 1}, "
+            f"'threshold', {_sql_double(r.threshold)})"
+        )
+    return F.expr("array(" + ", ".join(structs) + ")")
+
+
+def _selects(r: Column) -> Column:
+    """Whether request ``r`` selects the current row; NULL in a tested column means no."""
+    micros = F.unix_micros(F.col("timestamp"))
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return F.coalesce(
+        (r["vehicle_type"].isNull() | (F.col("type") == r["vehicle_type"]))
+        & (r["start_us"].isNull() | ((micros >= r["start_us"]) & (micros <= r["end_us"])))
+        & (
+            r["south"].isNull()
+            | ((lat >= r["south"]) & (lat <= r["north"]) & (lon >= r["west"]) & (lon <= r["east"]))
+        ),
+        F.lit(False),
+    )
+
+
+def matched_requests(positions: DataFrame, reqs: list[ReportRequest]) -> DataFrame:
+    """(request_id, id, value, threshold) for every request selecting a row.
+
+    Each row keeps only the requests whose selection holds it; the plan's size
+    does not grow with the number of requests, and the pairs stream straight
+    into the partial aggregate that follows, never to a shuffle.
+    """
+    measures = F.array(*[F.col(m) for m in schema.MEASURES])
+    hits = F.filter(_requests_literal(reqs), _selects)
+    return positions.select("id", measures.alias("_values"), F.explode(hits).alias("r")).select(
+        F.col("r.request_id").alias("request_id"),
+        "id",
+        F.element_at("_values", F.col("r.measure_no")).alias("value"),
+        F.col("r.threshold").alias("threshold"),
+    )
+
+
+def _request_ids(spark, reqs: list[ReportRequest]) -> DataFrame:
+    return spark.createDataFrame([(r.request_id,) for r in reqs], "request_id bigint")
+
+
+def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:
     """One report row per request: statistics of its measure and vehicles above its threshold.
 
     Requests with nothing selected still get a row (NULL statistics, 0 vehicles).
     """
     reqs = load_requests(requests)
-    needed = ["id", "type", "timestamp", "latitude", "longitude", *schema.MEASURES]
-    base = positions.select(*needed)
-    parts = []
-    for chunk in _chunks(reqs, requests_per_scan):
-        stats_aggs = []
-        flag_aggs = []
-        for i, r in enumerate(chunk):
-            cond = request_condition(r)
-            value = F.when(cond, F.col(r.measure))
-            stats_aggs += [
-                F.avg(value).alias(f"mean_value_{i}"),
-                F.max(value).alias(f"max_value_{i}"),
-                F.min(value).alias(f"min_value_{i}"),
-                F.stddev_samp(value).alias(f"stddev_value_{i}"),
-            ]
-            flag_aggs.append(F.max((cond & (F.col(r.measure) > F.lit(r.threshold))).cast("int")).alias(f"hit_{i}"))
-        stats = _per_request_rows(base.agg(*stats_aggs), chunk, ["mean_value", "max_value", "min_value", "stddev_value"])
-        per_vehicle = base.groupBy("id").agg(*flag_aggs)
-        totals = per_vehicle.agg(
-            *[F.coalesce(F.sum(f"hit_{i}"), F.lit(0)).cast("long").alias(f"n_vehicles_{i}") for i in range(len(chunk))]
-        )
-        vehicles = _per_request_rows(totals, chunk, ["n_vehicles"])
-        parts.append(stats.join(vehicles, "request_id", "inner"))
-    if not parts:
-        return positions.sparkSession.createDataFrame(
+    spark = positions.sparkSession
+    if not reqs:
+        return spark.createDataFrame(
             [], "request_id bigint, mean_value double, max_value double, min_value double, stddev_value double, n_vehicles bigint"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("request_id", "mean_value", "max_value", "min_value", "stddev_value", "n_vehicles")
-
+    pairs = matched_requests(positions, reqs)
+    per_request = pairs.groupBy("request_id").agg(
+        *statistics_columns(F.col("value")),
+        F.count_distinct(F.when(F.col("value") > F.col("threshold"), F.struct(F.col("id")))).alias("n_vehicles"),
+    )
+    return F.broadcast(_request_ids(spark, reqs)).join(per_request, "request_id", "left").select(
+        "request_id",
+        "mean_value",
+        "max_value",
+        "min_value",
+        "stddev_value",
+        F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
+    )
 
-def request_selection_sizes(
-    positions: DataFrame,
-    requests: DataFrame,
-    *,
-    requests_per_scan: int = DEFAULT_REQUESTS_PER_SCAN,
-) -> DataFrame:
-    """Per request: selected samples and distinct non-NULL vehicles, in one scan per chunk.
 
-    Rows are first aggregated per vehicle (partial in every map task), then
-    summed; no sample is paired with a request.
-    """
+def request_selection_sizes(positions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request: selected samples and distinct non-NULL vehicles (zeros when empty)."""
     reqs = load_requests(requests)
-    base = positions.select("id", "type", "timestamp", "latitude", "longitude")
-    parts = []
-    for chunk in _chunks(reqs, requests_per_scan):
-        per_vehicle = base.groupBy("id").agg(
-            *[F.count(F.when(request_condition(r), F.lit(1))).alias(f"rows_{i}") for i, r in enumerate(chunk)]
-        )
-        has_id = F.col("id").isNotNull()
-        totals = per_vehicle.agg(
-            *[F.coalesce(F.sum(f"rows_{i}"), F.lit(0)).cast("long").alias(f"n_samples_{i}") for i in range(len(chunk))],
-            *[F.count(F.when(has_id & (F.col(f"rows_{i}") > 0), F.lit(1))).alias(f"n_vehicles_{i}") for i in range(len(chunk))],
-        )
-        parts.append(_per_request_rows(totals, chunk, ["n_samples", "n_vehicles"]))
-    if not parts:
-        return positions.sparkSession.createDataFrame([], "request_id bigint, n_samples bigint, n_vehicles bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = positions.sparkSession
+    if not reqs:
+        return spark.createDataFrame([], "request_id bigint, n_samples bigint, n_vehicles bigint")
+    pairs = matched_requests(positions, reqs)
+    per_request = pairs.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.count_distinct("id").alias("n_vehicles")
+    )
+    return F.broadcast(_request_ids(spark, reqs)).join(per_request, "request_id", "left").select(
+        "request_id",
+        F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
+        F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
+    )

@@ -110,5 +110,9 @@ EXAMPLE_END = "2023-02-11 10:30:00"
 # The example rectangle: south, west, north, east in degrees.
 EXAMPLE_BOX = (39.70, -105.02, 39.76, -104.94)
 
-# Order that makes a speed ranking total.
-SPEED_ORDER = ["speed_kmh", "id", "timestamp", "odometer"]
+# Order of a speed ranking: speed, then id, timestamp and odometer; the
+# remaining columns only make the order of otherwise equal rows reproducible.
+SPEED_ORDER = [
+    "speed_kmh", "id", "timestamp", "odometer",
+    "type", "latitude", "longitude", "acceleration", "distance", "pos", "lane",
+]

@@ -48,7 +48,7 @@ def _classified(lines: DataFrame) -> DataFrame:
 
     def field(name: str) -> Column:
         idx = F.array_position(F.col("header"), F.lit(name))
-        return F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
+        return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
 
     bad_number = F.lit(False)
     for name in _NUMERIC_RAW:

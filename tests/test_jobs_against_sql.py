@@ -69,18 +69,17 @@ CASES = [
 
 # Ordered results: (job, SQL, positions of the columns that fix the order).
 # Rows equal on those columns may come in either order, so the whole rows are
-# compared as bags (the first ``width`` columns; a top-k cut may pick either of
-# two rows tied on the ordering columns) and the ordering columns row by row.
+# compared as bags (the first ``width`` columns) and the ordering columns row by row.
 _SPEED_KEY = [5, 0, 1, 8]
 ORDERED = [
     (jp.sort_by_speed, jp.SAMPLES_BY_SPEED_SQL, _SPEED_KEY, 11),
-    (jp.slowest_samples, jp.SLOWEST_20_SAMPLES_SQL, _SPEED_KEY, 0),
+    (jp.slowest_samples, jp.SLOWEST_20_SAMPLES_SQL, _SPEED_KEY, 11),
     (jp.fastest_vehicles, jp.TEN_FASTEST_VEHICLES_SQL, [0, 1, 2], 3),
     (
         jp.slowest_samples_by_type,
         jp.SLOWEST_20_SAMPLES_PER_TYPE_SQL + " ORDER BY type NULLS FIRST, rank",
         [2, 11, 5, 0, 1, 8],
-        0,
+        12,
     ),
 ]
 
