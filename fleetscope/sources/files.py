@@ -136,7 +136,7 @@ def publish_table(df: DataFrame, target: str) -> str:
     spark = df.sparkSession
     qualified_target = storage.qualify(spark, target)
     for source in df.inputFiles():
-        if storage.same_or_inside(source, qualified_target):
+        if storage.same_or_inside(storage.qualify(spark, source), qualified_target):
             raise ValueError(f"refusing to publish over an input of the job: {target}")
     stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     version = f"v-{stamp}"
