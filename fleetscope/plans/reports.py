@@ -2,10 +2,10 @@
 
 A single report is one aggregate over the selected samples: the statistics
 and the distinct count of fast vehicles share one scan. Many requests are
-answered in one scan: every sample is matched against the (bounded) request
-table shipped with the plan, only the requests selecting it are kept, and one
-partial aggregate per request follows, so no sample is paired with a request
-that does not select it and no join or shuffle of samples is needed.
+answered in one scan: samples meet the (bounded, broadcast) request table in an
+equi-join on event-time buckets, the exact selection is tested on candidate
+pairs only, and one partial aggregate per request follows; samples are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -86,6 +86,20 @@ def _to_request(row) -> ReportRequest:
     )
 
 
+def _sql_string(value: str | None) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_long(value: int | None) -> str:
+    return "CAST(NULL AS BIGINT)" if value is None else f"{int(value)}L"
+
+
+def _sql_double(value: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
 def request_condition(req: ReportRequest) -> Column:
     """The request's selection as one predicate (TRUE when it selects everything)."""
     cond = F.lit(True)
@@ -117,70 +131,86 @@ def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list
     return [_to_request(r) for r in rows]
 
 
-def _sql_string(value: str | None) -> str:
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+# Requests are matched to samples through hour buckets of event time.
+BUCKET_SECONDS = 3600
+# Key of the bucket that matches every sample, for requests without a time span.
+ANY_TIME = -(2**62)
+# Request rows (one per request and bucket) kept in memory on every executor at most.
+MAX_REQUEST_BUCKETS = 2_000_000
 
-def _sql_long(value: int | None) -> str:
-    return "CAST(NULL AS BIGINT)" if value is None else f"{int(value)}L"
 
-
-def _sql_double(value: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def _requests_literal(reqs: list[ReportRequest]) -> Column:
-    """The requests as one array literal, shipped with the plan to every task.
-
-    It is written as one SQL expression so the plan is built in one parse,
-    whatever the number of requests.
-    """
-    structs = []
+def _request_table(spark, reqs: list[ReportRequest]) -> DataFrame:
+    rows = []
     for r in reqs:
         s, w, n, e = r.box if r.box is not None else (None, None, None, None)
-        structs.append(
-            "named_struct("
-            f"'request_id', {_sql_long(r.request_id)}, "
-            f"'vehicle_type', {_sql_string(r.vehicle_type)}, "
-            f"'start_us', {_sql_long(r.start_us)}, 'end_us', {_sql_long(r.end_us)}, "
-            f"'south', {_sql_double(s)}, 'west', {_sql_double(w)}, "
-            f"'north', {_sql_double(n)}, 'east', {_sql_double(e)}, "
-            f"'measure_no', {schema.MEASURES.index(r.measure) + 1}, "
-            f"'threshold', {_sql_double(r.threshold)})"
+        rows.append(
+            (r.request_id, r.vehicle_type, r.start_us, r.end_us, s, w, n, e, schema.MEASURES.index(r.measure), r.threshold)
         )
-    return F.expr("array(" + ", ".join(structs) + ")")
+    return spark.createDataFrame(
+        rows,
+        "request_id bigint, vehicle_type string, start_us bigint, end_us bigint, south double, west double, "
+        "north double, east double, measure_no int, threshold double",
+    )
 
 
-def _selects(r: Column) -> Column:
-    """Whether request ``r`` selects the current row; NULL in a tested column means no."""
-    micros = F.unix_micros(F.col("timestamp"))
-    lat, lon = F.col("latitude"), F.col("longitude")
-    return F.coalesce(
-        (r["vehicle_type"].isNull() | (F.col("type") == r["vehicle_type"]))
-        & (r["start_us"].isNull() | ((micros >= r["start_us"]) & (micros <= r["end_us"])))
-        & (
-            r["south"].isNull()
-            | ((lat >= r["south"]) & (lat <= r["north"]) & (lon >= r["west"]) & (lon <= r["east"]))
-        ),
-        F.lit(False),
+def _request_buckets(requests: DataFrame) -> DataFrame:
+    """One row per request and event-time bucket its span overlaps; spanless requests get ANY_TIME.
+
+    A reversed span overlaps no bucket.
+    """
+    width = BUCKET_SECONDS * 1_000_000
+    first = F.floor(F.col("start_us") / F.lit(width))
+    last = F.floor(F.col("end_us") / F.lit(width))
+    buckets = (
+        F.when(F.col("start_us").isNull(), F.array(F.lit(ANY_TIME).cast("long")))
+        .when(F.col("start_us") > F.col("end_us"), F.array().cast("array<bigint>"))
+        .otherwise(F.sequence(first, last))
     )
+    return requests.select("*", F.explode(buckets).alias("bucket"))
 
 
 def matched_requests(positions: DataFrame, reqs: list[ReportRequest]) -> DataFrame:
     """(request_id, id, value, threshold) for every request selecting a row.
 
-    Each row keeps only the requests whose selection holds it; the plan's size
-    does not grow with the number of requests, and the pairs stream straight
-    into the partial aggregate that follows, never to a shuffle.
+    A range join planned as an equi-join: each sample carries its hour bucket
+    and the wildcard bucket, each request the buckets its span overlaps, and
+    the exact selection is tested only on pairs sharing a bucket. The request
+    side is a bounded parameter table, broadcast after counting its rows; the
+    pairs stream straight into the partial aggregate that follows.
     """
-    measures = F.array(*[F.col(m) for m in schema.MEASURES])
-    hits = F.filter(_requests_literal(reqs), _selects)
-    return positions.select("id", measures.alias("_values"), F.explode(hits).alias("r")).select(
-        F.col("r.request_id").alias("request_id"),
+    spark = positions.sparkSession
+    buckets = _request_buckets(_request_table(spark, reqs))
+    n_buckets = buckets.count()
+    if n_buckets > MAX_REQUEST_BUCKETS:
+        raise ValueError(f"requests span {n_buckets} hour buckets; split the batch")
+    micros = F.unix_micros(F.col("timestamp"))
+    width = BUCKET_SECONDS * 1_000_000
+    samples = positions.select(
         "id",
-        F.element_at("_values", F.col("r.measure_no")).alias("value"),
+        "type",
+        "latitude",
+        "longitude",
+        micros.alias("ts_us"),
+        F.array(*[F.col(m) for m in schema.MEASURES]).alias("measures"),
+        F.explode(F.array(F.floor(micros / F.lit(width)), F.lit(ANY_TIME).cast("long"))).alias("bucket"),
+    )
+    r = F.broadcast(buckets).alias("r")
+    p = samples.alias("p")
+    selected = (
+        (F.col("r.vehicle_type").isNull() | (F.col("p.type") == F.col("r.vehicle_type")))
+        & (F.col("r.start_us").isNull() | F.col("p.ts_us").between(F.col("r.start_us"), F.col("r.end_us")))
+        & (
+            F.col("r.south").isNull()
+            | (
+                F.col("p.latitude").between(F.col("r.south"), F.col("r.north"))
+                & F.col("p.longitude").between(F.col("r.west"), F.col("r.east"))
+            )
+        )
+    )
+    return p.join(r, (F.col("p.bucket") == F.col("r.bucket")) & selected, "inner").select(
+        F.col("r.request_id").alias("request_id"),
+        F.col("p.id").alias("id"),
+        F.element_at(F.col("p.measures"), F.col("r.measure_no") + 1).alias("value"),
         F.col("r.threshold").alias("threshold"),
     )
 
