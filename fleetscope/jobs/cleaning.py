@@ -218,3 +218,16 @@ def clean_trace_from_batches(spark: SparkSession, batches: list[DataFrame]) -> D
         plans.clean_incrementally(batch, table, run)
     return plans.read_incremental(spark, table)
 
+
+
+CLEANING_DIAGNOSTICS_SQL = """
+SELECT (SELECT count(*) FROM raw_trace) AS rows_before,
+       (SELECT count(*) FROM raw_trace WHERE id IN
+          (SELECT id FROM raw_trace WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 120)) AS rows_after,
+       (SELECT avg(n)::DOUBLE FROM (SELECT count(id) AS n FROM raw_trace GROUP BY id) t) AS mean_samples
+"""
+
+
+def cleaning_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures a cleaning run reports: rows before and after the cutoff, mean samples per vehicle."""
+    return ops.cleaning_diagnostics(ops.project_samples(tables.raw_trace(spark, tables_dir)))

@@ -33,6 +33,7 @@ CASES = [
     (jc.clean_trace, jc.CLEANED_TRACE_SQL),
     (jc.clean_and_report, jc.EXAMPLE_HOUR_REPORT_FROM_RAW_SQL),
     (jc.publish_cleaned_trace, jc.CLEANED_TRACE_SQL),
+    (jc.cleaning_diagnostics, jc.CLEANING_DIAGNOSTICS_SQL),
     (jp.scan_positions, jp.POSITIONS_AS_STORED_SQL),
     (jp.filter_timespan, jp.SAMPLES_IN_EXAMPLE_HOUR_SQL),
     (jp.filter_type_timespan, jp.BUS_SAMPLES_IN_EXAMPLE_HOUR_SQL),
