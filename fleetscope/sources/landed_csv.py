@@ -30,7 +30,10 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    return F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
+    # The quote-aware pattern scans ahead to the end of the line at every comma;
+    # lines without a quote take the plain split, which gives the same fields.
+    quoted = F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
 def _normalised_lines(lines: DataFrame) -> DataFrame:
@@ -42,13 +45,20 @@ def _normalised_lines(lines: DataFrame) -> DataFrame:
 def _classified(lines: DataFrame) -> DataFrame:
     """Data lines joined with their file's header, with fields and a reason (NULL when valid)."""
     norm = _normalised_lines(lines)
-    headers = norm.where(F.col("line_no") == 1).select("file", _fields(F.col("text")).alias("header"))
+    # One row per file: the header width and, per raw column, its 1-based
+    # position in the header (0 when absent), so data lines index directly.
+    header = _fields(F.col("text"))
+    headers = norm.where(F.col("line_no") == 1).select(
+        "file",
+        F.size(header).alias("header_width"),
+        *[F.array_position(header, F.lit(name)).cast("int").alias(f"_pos_{name}") for name in schema.RAW_COLUMNS],
+    )
     data = norm.where((F.col("line_no") > 1) & ~F.col("text").rlike("^\\s*\\z"))
     joined = data.join(headers, "file", "inner").withColumn("fields", _fields(F.col("text")))
 
     def field(name: str) -> Column:
-        idx = F.array_position(F.col("header"), F.lit(name))
-        return F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int")))
+        idx = F.col(f"_pos_{name}")
+        return F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
 
     bad_number = F.lit(False)
     for name in _NUMERIC_RAW:
@@ -58,7 +68,7 @@ def _classified(lines: DataFrame) -> DataFrame:
         )
     id_value = field("id")
     reason = (
-        F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
+        F.when(F.size("fields") != F.col("header_width"), F.lit("field_count"))
         .when(id_value.isNull() | (id_value == ""), F.lit("missing_id"))
         .when(bad_number, F.lit("bad_number"))
     )
