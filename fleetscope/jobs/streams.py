@@ -53,7 +53,7 @@ def stream_clean_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "stream_clean_trace")
     raw = table_stream(spark, tables.path_of(tables_dir, "raw_trace"), schema.RAW_SCHEMA)
     wait(sq.start_clean_trace(raw, out, checkpoint))
-    return sq.read_parquet_sink(spark, out)
+    return sq.read_clean_trace(spark, out)
 
 
 def stream_speed_report(spark: SparkSession, tables_dir: str) -> DataFrame:

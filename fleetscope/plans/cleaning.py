@@ -57,8 +57,11 @@ def publish_cleaned_trace(raw: DataFrame, target: str, min_samples: int = schema
     return publish_table(keep_well_sampled(project_samples(raw), min_samples), target)
 
 
-# Layout of an incrementally cleaned table: append-only parts plus commit markers.
-_CLEANED, _PENDING, _KEPT, _COMMITS = "cleaned", "pending", "kept_ids", "_commits"
+# Layout of an incrementally cleaned table: per run, the ids kept in that run
+# and the run's rows split by outcome (cleaned or still pending), plus commit
+# markers naming each run's attempt folder.
+_ROWS, _KEPT, _COMMITS = "rows", "kept_ids", "_commits"
+_CLEANED, _PENDING = "cleaned", "pending"
 
 
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
@@ -70,6 +73,15 @@ def _committed(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
+def _rows(spark: SparkSession, table: str, attempts: list[str], outcome: str) -> DataFrame:
+    """Rows of one outcome over the given attempts (an outcome with no rows has no folder)."""
+    paths = [f"{table}/{_ROWS}/{a}/outcome={outcome}" for a in attempts]
+    paths = [p for p in paths if storage.exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema.CLEANED_SCHEMA)
+    return spark.read.schema(schema.CLEANED_SCHEMA).parquet(*paths).select(*schema.CLEANED_COLUMNS)
+
+
 def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples: int = schema.MIN_SAMPLES) -> bool:
     """Merge one batch of raw rows into the cleaned table at ``table``.
 
@@ -79,6 +91,12 @@ def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples:
     the cleaned part together. Each run writes fresh folders and commits them
     with one atomic marker, so a stopped run leaves nothing visible and a
     rerun of a committed run changes nothing. Returns False for such a rerun.
+
+    Two passes over the batch: the per-vehicle counts of the vehicles not yet
+    kept (pending rows included) decide the newly kept ids, which are written
+    first; then every row is written once, split by outcome. Both the counts
+    and the join with the kept ids are skew-safe: counting merges partially in
+    every map task, and the join is broadcast or split by adaptive execution.
     """
     spark = raw_batch.sparkSession
     done = _committed(spark, table)
@@ -89,20 +107,23 @@ def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples:
         raise ValueError(f"run {run} needs runs 1..{run - 1} committed first")
     attempt = f"run={run}-{uuid.uuid4().hex[:12]}"
     new = project_samples(raw_batch).where(F.col("id").isNotNull())
+    kept_paths = [f"{table}/{_KEPT}/{done[r]}" for r in earlier]
     if earlier:
-        kept_before = spark.read.schema("id string").parquet(*[f"{table}/{_KEPT}/{done[r]}" for r in earlier])
-        pending_before = read_table(spark, f"{table}/{_PENDING}/{done[earlier[-1]]}", schema.CLEANED_SCHEMA)
-        direct = new.join(kept_before, "id", "left_semi")
+        kept_before = spark.read.schema("id string").parquet(*kept_paths)
+        pending_before = _rows(spark, table, [done[earlier[-1]]], _PENDING)
         candidates = new.join(kept_before, "id", "left_anti").unionByName(pending_before)
+        rows = new.unionByName(pending_before)
     else:
-        direct = new.limit(0)
-        candidates = new
-    promoted_ids = well_sampled_ids(candidates, min_samples)
-    promoted = candidates.join(promoted_ids, "id", "left_semi")
-    still_pending = candidates.join(promoted_ids, "id", "left_anti")
-    direct.unionByName(promoted).write.mode("errorifexists").parquet(f"{table}/{_CLEANED}/{attempt}")
-    promoted_ids.write.mode("errorifexists").parquet(f"{table}/{_KEPT}/{attempt}")
-    still_pending.write.mode("errorifexists").parquet(f"{table}/{_PENDING}/{attempt}")
+        candidates = rows = new
+    well_sampled_ids(candidates, min_samples).write.mode("errorifexists").parquet(f"{table}/{_KEPT}/{attempt}")
+    kept = spark.read.schema("id string").parquet(*kept_paths, f"{table}/{_KEPT}/{attempt}")
+    outcome = F.when(F.col("_kept"), F.lit(_CLEANED)).otherwise(F.lit(_PENDING)).alias("outcome")
+    marked = rows.join(kept.withColumn("_kept", F.lit(True)), "id", "left").select(
+        *schema.CLEANED_COLUMNS, F.coalesce("_kept", F.lit(False)).alias("_kept")
+    )
+    marked.select(*schema.CLEANED_COLUMNS, outcome).write.mode("errorifexists").partitionBy("outcome").parquet(
+        f"{table}/{_ROWS}/{attempt}"
+    )
     storage.write_text_atomically(spark, f"{table}/{_COMMITS}/run-{run:09d}", attempt)
     return True
 
@@ -110,7 +131,4 @@ def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples:
 def read_incremental(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned rows of every committed run."""
     done = _committed(spark, table)
-    if not done:
-        return spark.createDataFrame([], schema.CLEANED_SCHEMA)
-    paths = [f"{table}/{_CLEANED}/{done[r]}" for r in sorted(done)]
-    return spark.read.schema(schema.CLEANED_SCHEMA).parquet(*paths).select(*schema.CLEANED_COLUMNS)
+    return _rows(spark, table, [done[r] for r in sorted(done)], _CLEANED)

@@ -9,20 +9,16 @@ with the fleet and the open minutes, never with the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import schema
 from ..functions import in_span, statistics_columns
-from ..operators.cleaning import project_samples
 from ..operators.zones import assign_zones
 from ..params import TimeSpan, check_threshold
+from ..plans.cleaning import clean_incrementally, read_incremental
 from ..sources.landed_csv import split_landed_lines
 from .sinks import committed_batch_writer, read_committed, read_latest
 
@@ -247,57 +243,32 @@ def read_late_rows(spark: SparkSession, table: str) -> DataFrame:
 
 # -------------------------------------------------------------- stream cleaning
 
-_PAYLOAD_STATE = "n long, pending array<string>"
-_PAYLOAD_OUT = "id string, payload string"
-
-
-def _release_when_well_sampled(min_samples: int):
-    """Per vehicle: hold converted rows until the vehicle has ``min_samples``, then release all.
+def start_clean_trace(raw: DataFrame, table: str, checkpoint: str, min_samples: int = schema.MIN_SAMPLES) -> StreamingQuery:
+    """Emit cleaned rows of each vehicle once it has ``min_samples`` rows, earlier rows included.
 
-    Rows travel as JSON text so NULL and NaN stay distinct through pandas.
-    State is the count and at most ``min_samples - 1`` held rows per vehicle.
+    Each micro-batch is one incremental cleaning run (run number = batch id + 1)
+    over the table at ``table``: per-vehicle counts, the kept ids and the rows
+    held back are Spark tables, so no row passes through Python and a vehicle
+    holding a third of the rows is counted and joined like any other. A batch
+    replayed after a restart finds its run committed and writes nothing; every
+    row appears once. Read the result with ``read_clean_trace``.
     """
+    min_samples = int(min_samples)
 
-    def release(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, pending = state.get if state.exists else (0, [])
-        pending = list(pending or [])
-        vehicle = key[0]
-        for pdf in batches:
-            payloads = pdf["payload"].tolist()
-            if n >= min_samples:
-                n += len(payloads)
-                yield pd.DataFrame({"id": vehicle, "payload": payloads})
-                continue
-            n += len(payloads)
-            if n >= min_samples:
-                released = pending + payloads
-                pending = []
-                yield pd.DataFrame({"id": vehicle, "payload": released})
-            else:
-                pending.extend(payloads)
-        state.update((n, pending))
-
-    return release
-
-
-def start_clean_trace(raw: DataFrame, path: str, checkpoint: str, min_samples: int = schema.MIN_SAMPLES) -> StreamingQuery:
-    """Emit cleaned rows of each vehicle once it has ``min_samples`` rows, earlier rows included.
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        clean_incrementally(batch, table, batch_id + 1, min_samples)
 
-    Appends to an exactly-once Parquet sink; every row appears once.
-    """
-    samples = project_samples(raw).where(F.col("id").isNotNull())
-    encoded = samples.select("id", F.to_json(F.struct(*schema.CLEANED_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"))
-    released = encoded.groupBy("id").applyInPandasWithState(
-        _release_when_well_sampled(int(min_samples)),
-        _PAYLOAD_OUT,
-        _PAYLOAD_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    return (
+        raw.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .foreachBatch(merge)
+        .start()
     )
-    decoded = released.select(
-        F.from_json("payload", schema.CLEANED_SCHEMA, {"allowNonNumericNumbers": "true"}).alias("r")
-    ).select("r.*")
-    return _start(decoded, checkpoint, mode="append", path=path)
+
+
+def read_clean_trace(spark: SparkSession, table: str) -> DataFrame:
+    """The cleaned rows a clean-trace stream has committed so far."""
+    return read_incremental(spark, table)
 
 
 def read_parquet_sink(spark: SparkSession, path: str, declared: T.StructType = schema.CLEANED_SCHEMA) -> DataFrame:

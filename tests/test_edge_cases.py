@@ -218,3 +218,25 @@ def test_incremental_cleaning_releases_earlier_rows(spark, scratch_dir):
     assert not cleaning_plans.clean_incrementally(later, table, 2)
     whole = cleaning.clean(early.unionByName(later))
     assert_same_bag(rows_of(cleaning_plans.read_incremental(spark, table)), rows_of(whole))
+
+
+def test_incremental_cleaning_equals_whole_cleaning_after_every_run(spark, scratch_dir):
+    # Made-up batches: a vehicle stuck at 119 rows, one that crosses the cutoff
+    # only in the third batch, repeated rows and rows without an id.
+    stuck = [(float(k), "stuck", "car_car", 2.0) for k in range(119)]
+    three_step = [(float(k), "three_step", "taxi_taxi", 3.0) for k in range(120)]
+    no_id = [(5.0, None, "car_car", 1.0)] * 3
+    repeated = [(7.0, "twins", "bus_bus", 4.0)] * 200
+    batches = [
+        raw_rows(spark, stuck[:60] + three_step[:50] + no_id + repeated[:100]),
+        raw_rows(spark, stuck[60:] + three_step[50:100] + no_id),
+        raw_rows(spark, three_step[100:] + repeated[100:]),
+    ]
+    table = os.path.join(scratch_dir, "incremental_odd")
+    so_far = None
+    for run, batch in enumerate(batches, start=1):
+        assert cleaning_plans.clean_incrementally(batch, table, run)
+        so_far = batch if so_far is None else so_far.unionByName(batch)
+        assert_same_bag(rows_of(cleaning_plans.read_incremental(spark, table)), rows_of(cleaning.clean(so_far)))
+    ids = {r["id"] for r in cleaning_plans.read_incremental(spark, table).select("id").distinct().collect()}
+    assert ids == {"three_step", "twins"}

@@ -112,7 +112,7 @@ def test_clean_trace_stream(spark, scratch_dir):
     out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
     run_in_two_goes(spark, schema.RAW_SCHEMA, scratch_dir, lambda s: sq.start_clean_trace(s, out, cp))
     expected = cleaning.clean(spark.read.schema(schema.RAW_SCHEMA).parquet(path))
-    assert_same_bag(rows_of(sq.read_parquet_sink(spark, out)), rows_of(expected))
+    assert_same_bag(rows_of(sq.read_clean_trace(spark, out)), rows_of(expected))
 
 
 def test_late_rows_match_a_replay(spark, small_positions, scratch_dir):
