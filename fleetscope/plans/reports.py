@@ -135,8 +135,9 @@ def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list
 BUCKET_SECONDS = 3600
 # Key of the bucket that matches every sample, for requests without a time span.
 ANY_TIME = -(2**62)
-# Request rows (one per request and bucket) kept in memory on every executor at most.
-MAX_REQUEST_BUCKETS = 2_000_000
+# Request rows (one per request and bucket) broadcast to every executor at most;
+# a larger bucket table is joined by a shuffle on the bucket instead.
+BROADCAST_REQUEST_BUCKETS = 200_000
 
 
 def _request_table(spark, reqs: list[ReportRequest]) -> DataFrame:
@@ -169,34 +170,8 @@ def _request_buckets(requests: DataFrame) -> DataFrame:
     return requests.select("*", F.explode(buckets).alias("bucket"))
 
 
-def matched_requests(positions: DataFrame, reqs: list[ReportRequest]) -> DataFrame:
-    """(request_id, id, value, threshold) for every request selecting a row.
-
-    A range join planned as an equi-join: each sample carries its hour bucket
-    and the wildcard bucket, each request the buckets its span overlaps, and
-    the exact selection is tested only on pairs sharing a bucket. The request
-    side is a bounded parameter table, broadcast after counting its rows; the
-    pairs stream straight into the partial aggregate that follows.
-    """
-    spark = positions.sparkSession
-    buckets = _request_buckets(_request_table(spark, reqs))
-    n_buckets = buckets.count()
-    if n_buckets > MAX_REQUEST_BUCKETS:
-        raise ValueError(f"requests span {n_buckets} hour buckets; split the batch")
-    micros = F.unix_micros(F.col("timestamp"))
-    width = BUCKET_SECONDS * 1_000_000
-    samples = positions.select(
-        "id",
-        "type",
-        "latitude",
-        "longitude",
-        micros.alias("ts_us"),
-        F.array(*[F.col(m) for m in schema.MEASURES]).alias("measures"),
-        F.explode(F.array(F.floor(micros / F.lit(width)), F.lit(ANY_TIME).cast("long"))).alias("bucket"),
-    )
-    r = F.broadcast(buckets).alias("r")
-    p = samples.alias("p")
-    selected = (
+def _selected() -> Column:
+    return (
         (F.col("r.vehicle_type").isNull() | (F.col("p.type") == F.col("r.vehicle_type")))
         & (F.col("r.start_us").isNull() | F.col("p.ts_us").between(F.col("r.start_us"), F.col("r.end_us")))
         & (
@@ -207,7 +182,10 @@ def matched_requests(positions: DataFrame, reqs: list[ReportRequest]) -> DataFra
             )
         )
     )
-    return p.join(r, (F.col("p.bucket") == F.col("r.bucket")) & selected, "inner").select(
+
+
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(
         F.col("r.request_id").alias("request_id"),
         F.col("p.id").alias("id"),
         F.element_at(F.col("p.measures"), F.col("r.measure_no") + 1).alias("value"),
@@ -215,6 +193,49 @@ def matched_requests(positions: DataFrame, reqs: list[ReportRequest]) -> DataFra
     )
 
 
+def matched_requests(
+    positions: DataFrame, reqs: list[ReportRequest], broadcast_limit: int = BROADCAST_REQUEST_BUCKETS
+) -> DataFrame:
+    """(request_id, id, value, threshold) for every request selecting a row.
+
+    A range join planned as an equi-join: each request carries the hour
+    buckets of event time its span overlaps, each sample its own hour bucket,
+    and the exact selection is tested only on pairs sharing a bucket.
+    Requests without a span match a wildcard bucket.
+
+    While the request buckets number at most ``broadcast_limit`` (counted
+    first), they are broadcast together with the wildcard rows and every
+    sample is emitted twice into one broadcast join (its hour and the
+    wildcard), one scan of the positions. Beyond it, the spanless requests
+    (at most ``MAX_REQUESTS`` rows) are still broadcast, and the spanned
+    buckets are joined by a shuffle on the bucket, where adaptive execution
+    splits an hour holding many samples. Both plans give the same pairs.
+    """
+    spark = positions.sparkSession
+    buckets = _request_buckets(_request_table(spark, reqs))
+    n_spanned = buckets.where(F.col("bucket") != F.lit(ANY_TIME)).count()
+    micros = F.unix_micros(F.col("timestamp"))
+    hour = F.floor(micros / F.lit(BUCKET_SECONDS * 1_000_000))
+    columns = [
+        "id",
+        "type",
+        "latitude",
+        "longitude",
+        micros.alias("ts_us"),
+        F.array(*[F.col(m) for m in schema.MEASURES]).alias("measures"),
+    ]
+    if n_spanned <= broadcast_limit:
+        p = positions.select(*columns, F.explode(F.array(hour, F.lit(ANY_TIME).cast("long"))).alias("bucket")).alias("p")
+        r = F.broadcast(buckets).alias("r")
+        return _pairs(p.join(r, (F.col("p.bucket") == F.col("r.bucket")) & _selected(), "inner"))
+    p = positions.select(*columns, hour.alias("bucket")).alias("p")
+    spanless = F.broadcast(buckets.where(F.col("bucket") == F.lit(ANY_TIME))).alias("r")
+    spanned = buckets.where(F.col("bucket") != F.lit(ANY_TIME)).alias("r")
+    any_time = _pairs(p.join(spanless, _selected(), "inner"))
+    in_span = _pairs(p.join(spanned, (F.col("p.bucket") == F.col("r.bucket")) & _selected(), "inner"))
+    return any_time.unionByName(in_span)
+
+
 def _request_ids(spark, reqs: list[ReportRequest]) -> DataFrame:
     return spark.createDataFrame([(r.request_id,) for r in reqs], "request_id bigint")
 
@@ -235,7 +256,7 @@ def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:
         *statistics_columns(F.col("value")),
         F.count_distinct(F.when(F.col("value") > F.col("threshold"), F.struct(F.col("id")))).alias("n_vehicles"),
     )
-    return F.broadcast(_request_ids(spark, reqs)).join(per_request, "request_id", "left").select(
+    return per_request.join(F.broadcast(_request_ids(spark, reqs)), "request_id", "right").select(
         "request_id",
         "mean_value",
         "max_value",
@@ -255,7 +276,7 @@ def request_selection_sizes(positions: DataFrame, requests: DataFrame) -> DataFr
     per_request = pairs.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_samples"), F.count_distinct("id").alias("n_vehicles")
     )
-    return F.broadcast(_request_ids(spark, reqs)).join(per_request, "request_id", "left").select(
+    return per_request.join(F.broadcast(_request_ids(spark, reqs)), "request_id", "right").select(
         "request_id",
         F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
         F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),
