@@ -20,7 +20,7 @@ from ..operators.zones import assign_zones
 from ..params import TimeSpan, check_threshold
 from ..plans.cleaning import clean_incrementally, read_incremental
 from ..sources.landed_csv import split_landed_lines
-from .sinks import committed_batch_writer, read_committed, read_latest
+from .sinks import committed_batch_writer, compact_latest, read_committed, read_latest
 
 # Rows may arrive this late (in event time) and still count.
 DEFAULT_LATENESS = "15 minutes"
@@ -179,6 +179,26 @@ def read_zone_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+# The upsert tables of the aggregate streams, with their keys. Each keeps one
+# folder per micro-batch; compacting writes the newest row per key as a
+# snapshot, so reading the current result stops growing with the batch count.
+_UPSERT_TABLES = {
+    "speed_report": (_VEHICLE_MOMENTS, ["id"]),
+    "minute_speed_stats": (_MINUTE_STATS, ["minute_start"]),
+    "vehicles_above": (_FAST_VEHICLES, ["id"]),
+    "zone_counts": (_ZONE_VEHICLE_COUNTS, ["zone_id", "id"]),
+}
+
+
+def compact_stream_table(spark: SparkSession, table: str, stream: str) -> int | None:
+    """Compact the upsert table of one aggregate stream (a key of ``_UPSERT_TABLES``).
+
+    Safe while the stream runs; returns the last micro-batch the snapshot covers.
+    """
+    declared, keys = _UPSERT_TABLES[stream]
+    return compact_latest(spark, table, declared, keys)
+
+
 # ----------------------------------------------------------------- deduplicate
 
 

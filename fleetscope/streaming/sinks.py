@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from .. import storage
 
 _COMMITS = "_commits"
+# Markers naming compacted snapshots of an upsert table, by the last batch they cover.
+_SNAPSHOTS = "_snapshots"
 
 
 def table_stream(spark: SparkSession, path: str, declared: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -56,31 +58,92 @@ def committed_batch_writer(table: str):
     return write
 
 
-def committed_folders(spark: SparkSession, table: str) -> list[str]:
+def _committed(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every committed micro-batch, in batch order."""
     names = [n for n in storage.list_names(spark, f"{table}/{_COMMITS}") if not n.startswith("_")]
-    return [f"{table}/{storage.read_text(spark, f'{table}/{_COMMITS}/{n}').strip()}" for n in sorted(names)]
+    return [(int(n), f"{table}/{storage.read_text(spark, f'{table}/{_COMMITS}/{n}').strip()}") for n in sorted(names)]
 
 
-def read_committed(spark: SparkSession, table: str, declared: T.StructType) -> DataFrame:
-    """Every committed micro-batch's rows, with their ``_batch`` id."""
-    with_batch = T.StructType([*declared.fields, T.StructField("_batch", T.LongType())])
-    folders = committed_folders(spark, table)
+def committed_folders(spark: SparkSession, table: str) -> list[str]:
+    return [folder for _, folder in _committed(spark, table)]
+
+
+def _with_batch(declared: T.StructType) -> T.StructType:
+    return T.StructType([*declared.fields, T.StructField("_batch", T.LongType())])
+
+
+def _read_folders(spark: SparkSession, folders: list[str], declared: T.StructType) -> DataFrame:
+    with_batch = _with_batch(declared)
     if not folders:
         return spark.createDataFrame([], with_batch)
     return spark.read.schema(with_batch).parquet(*folders).select(*[f.name for f in with_batch.fields])
 
 
+def read_committed(spark: SparkSession, table: str, declared: T.StructType) -> DataFrame:
+    """Every committed micro-batch's rows, with their ``_batch`` id."""
+    return _read_folders(spark, committed_folders(spark, table), declared)
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    names = [n for n in storage.list_names(spark, f"{table}/{_SNAPSHOTS}") if not n.startswith("_")]
+    if not names:
+        return None
+    last = max(names)
+    return int(last), f"{table}/{storage.read_text(spark, f'{table}/{_SNAPSHOTS}/{last}').strip()}"
+
+
+def _newest_per_key(rows: DataFrame, declared: T.StructType, keys: list[str]) -> DataFrame:
+    values = [f.name for f in declared.fields if f.name not in keys] + ["_batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _upserts(spark: SparkSession, table: str, declared: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row per key with its ``_batch``: the newest snapshot plus the batches after it."""
+    snapshot = _latest_snapshot(spark, table)
+    covered = -1 if snapshot is None else snapshot[0]
+    folders = [folder for batch_id, folder in _committed(spark, table) if batch_id > covered]
+    if snapshot is not None:
+        folders = [snapshot[1], *folders]
+    return _newest_per_key(_read_folders(spark, folders, declared), declared, keys)
+
+
 def read_latest(spark: SparkSession, table: str, declared: T.StructType, keys: list[str]) -> DataFrame:
     """The newest row per key across committed micro-batches (an upsert table).
 
     Update-mode aggregates emit a key's complete value whenever it changes,
     so the newest row of a key is its current value. ``max_by`` merges
-    partially in every map task, so a hot key costs one row per task.
+    partially in every map task, so a hot key costs one row per task. Reads
+    start from the newest snapshot written by ``compact_latest``.
     """
-    rows = read_committed(spark, table, declared)
-    values = [f.name for f in declared.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*[f.name for f in declared.fields])
+    return _upserts(spark, table, declared, keys).select(*[f.name for f in declared.fields])
+
+
+def compact_latest(spark: SparkSession, table: str, declared: T.StructType, keys: list[str]) -> int | None:
+    """Write the newest row per key as a snapshot, so readers skip the batches it covers.
+
+    Returns the last batch id covered (None when nothing is committed). The
+    snapshot goes to a fresh folder and is made visible by an atomic marker,
+    so a stopped compaction leaves readers on the previous state; a running
+    stream may keep committing batches meanwhile, since the snapshot covers
+    exactly the batches committed when it started. Batch folders are kept.
+    """
+    committed = _committed(spark, table)
+    if not committed:
+        return None
+    last = committed[-1][0]
+    snapshot = _latest_snapshot(spark, table)
+    if snapshot is not None and snapshot[0] >= last:
+        return snapshot[0]
+    covered = -1 if snapshot is None else snapshot[0]
+    folders = [folder for batch_id, folder in committed if covered < batch_id <= last]
+    if snapshot is not None:
+        folders = [snapshot[1], *folders]
+    rows = _newest_per_key(_read_folders(spark, folders, declared), declared, keys)
+    folder = f"s-{last:012d}-{uuid.uuid4().hex[:12]}"
+    rows.select(*[f.name for f in _with_batch(declared).fields]).write.mode("errorifexists").parquet(f"{table}/{folder}")
+    storage.write_text_atomically(spark, f"{table}/{_SNAPSHOTS}/{last:012d}", folder)
+    return last
 
 
 def column_or(df: DataFrame, name: str, default: Column) -> Column:

@@ -89,6 +89,26 @@ def test_vehicles_above_stream(spark, small_positions, scratch_dir):
     assert_same_bag(rows_of(sq.read_vehicles_above(spark, out)), rows_of(metrics.vehicles_seen_above(batch)))
 
 
+def test_compacted_upsert_table_reads_the_same(spark, small_positions, scratch_dir):
+    path, batch = small_positions
+    staged_positions(spark, path, scratch_dir)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    covered = []
+
+    def compact_then_start(stream):
+        covered.append(sq.compact_stream_table(spark, out, "vehicles_above"))
+        return sq.start_vehicles_above(stream, out, cp)
+
+    run_in_two_goes(spark, schema.CLEANED_SCHEMA, scratch_dir, compact_then_start)
+    expected = rows_of(metrics.vehicles_seen_above(batch))
+    assert covered[0] is None and covered[1] is not None
+    assert_same_bag(rows_of(sq.read_vehicles_above(spark, out)), expected)
+    last = sq.compact_stream_table(spark, out, "vehicles_above")
+    assert last > covered[1]
+    assert sq.compact_stream_table(spark, out, "vehicles_above") == last
+    assert_same_bag(rows_of(sq.read_vehicles_above(spark, out)), expected)
+
+
 def test_zone_counts_stream(spark, small_positions, scratch_dir):
     path, batch = small_positions
     zone_table = spark.read.schema(schema.ZONES_SCHEMA).parquet(os.path.join(tables_root(), "sf0.001", "zones.parquet"))
