@@ -140,18 +140,29 @@ ANY_TIME = -(2**62)
 BROADCAST_REQUEST_BUCKETS = 200_000
 
 
+_REQUEST_COLUMNS = "request_id, vehicle_type, start_us, end_us, south, west, north, east, measure_no, threshold"
+
+
+def _inline_table(spark, rows: list[str], columns: str) -> DataFrame:
+    """A small parameter table as an inline VALUES relation (planned in the JVM, no Python workers)."""
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t({columns})")
+
+
 def _request_table(spark, reqs: list[ReportRequest]) -> DataFrame:
     rows = []
     for r in reqs:
         s, w, n, e = r.box if r.box is not None else (None, None, None, None)
-        rows.append(
-            (r.request_id, r.vehicle_type, r.start_us, r.end_us, s, w, n, e, schema.MEASURES.index(r.measure), r.threshold)
-        )
-    return spark.createDataFrame(
-        rows,
-        "request_id bigint, vehicle_type string, start_us bigint, end_us bigint, south double, west double, "
-        "north double, east double, measure_no int, threshold double",
-    )
+        values = [
+            _sql_long(r.request_id),
+            _sql_string(r.vehicle_type),
+            _sql_long(r.start_us),
+            _sql_long(r.end_us),
+            *[_sql_double(b) for b in (s, w, n, e)],
+            str(schema.MEASURES.index(r.measure)),
+            _sql_double(r.threshold),
+        ]
+        rows.append(f"({', '.join(values)})")
+    return _inline_table(spark, rows, _REQUEST_COLUMNS)
 
 
 def _request_buckets(requests: DataFrame) -> DataFrame:
@@ -237,7 +248,7 @@ def matched_requests(
 
 
 def _request_ids(spark, reqs: list[ReportRequest]) -> DataFrame:
-    return spark.createDataFrame([(r.request_id,) for r in reqs], "request_id bigint")
+    return _inline_table(spark, [f"({_sql_long(r.request_id)})" for r in reqs], "request_id")
 
 
 def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:

@@ -49,3 +49,22 @@ def test_shuffled_plan_joins_on_the_bucket(spark):
     plan = reports.matched_requests(positions, reqs, broadcast_limit=0)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
     assert "BroadcastNestedLoopJoin" in plan
+
+
+def test_odd_requests_survive_the_inline_table(spark):
+    # Made-up requests: a type holding a quote and a backslash, a reversed
+    # span, a box only, and a plain type.
+    positions, _ = _inputs(spark)
+    start = positions.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+    hour = 3_600_000_000
+    reqs = [
+        reports.ReportRequest(1, "car's \\ odd", start, start + hour, None, "speed_kmh", 50.0),
+        reports.ReportRequest(2, None, start + hour, start, None, "speed_kmh", 50.0),
+        reports.ReportRequest(3, None, None, None, (39.70, -105.02, 39.76, -104.94), "acceleration", 0.5),
+        reports.ReportRequest(4, "car", start, start + 2 * hour, None, "speed_kmh", 10.0),
+    ]
+    table = reports._request_table(spark, reqs).collect()
+    assert table[0]["vehicle_type"] == "car's \\ odd"
+    expected = rows_of(_brute_force(positions, reqs))
+    assert_same_bag(rows_of(reports.matched_requests(positions, reqs)), expected)
+    assert_same_bag(rows_of(reports.matched_requests(positions, reqs, broadcast_limit=0)), expected)
