@@ -55,34 +55,41 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
     data = norm.where((F.col("line_no") > 1) & ~F.col("text").rlike("^\\s*\\z"))
     joined = data.join(headers, "file", "inner").withColumn("fields", _fields(F.col("text")))
-
-    def field(name: str) -> Column:
-        idx = F.col(f"_pos_{name}")
-        return F.when(idx > 0, F.try_element_at(F.col("fields"), idx))
+    # Each raw column's text is taken from the fields once; the checks and
+    # casts below read these columns instead of indexing the array again.
+    located = joined.select(
+        "file",
+        "line_no",
+        "line",
+        (F.size("fields") != F.col("header_width")).alias("_bad_width"),
+        *[
+            F.when(F.col(f"_pos_{name}") > 0, F.try_element_at(F.col("fields"), F.col(f"_pos_{name}"))).alias(name)
+            for name in schema.RAW_COLUMNS
+        ],
+    )
 
     bad_number = F.lit(False)
     for name in _NUMERIC_RAW:
-        value = field(name)
+        value = F.col(name)
         bad_number = bad_number | (
             value.isNotNull() & (value != "") & ~value.rlike(_DECIMAL) & (value != "NaN")
         )
-    id_value = field("id")
+    id_value = F.col("id")
     reason = (
-        F.when(F.size("fields") != F.col("header_width"), F.lit("field_count"))
+        F.when(F.col("_bad_width"), F.lit("field_count"))
         .when(id_value.isNull() | (id_value == ""), F.lit("missing_id"))
         .when(bad_number, F.lit("bad_number"))
     )
     typed = []
     for f in schema.RAW_SCHEMA.fields:
-        raw = field(f.name)
-        raw = F.when(raw != "", raw)
+        raw = F.when(F.col(f.name) != "", F.col(f.name))
         if f.dataType.typeName() == "double":
             typed.append(raw.try_cast("double").alias(f.name))
         elif f.dataType.typeName() == "integer":
             typed.append(raw.try_cast("double").try_cast("int").alias(f.name))
         else:
             typed.append(raw.alias(f.name))
-    return joined.select("file", "line_no", "line", reason.alias("reason"), *typed)
+    return located.select("file", "line_no", "line", reason.alias("reason"), *typed)
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
