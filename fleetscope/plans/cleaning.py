@@ -62,6 +62,10 @@ def publish_cleaned_trace(raw: DataFrame, target: str, min_samples: int = schema
 # markers naming each run's attempt folder.
 _ROWS, _KEPT, _COMMITS = "rows", "kept_ids", "_commits"
 _CLEANED, _PENDING = "cleaned", "pending"
+# Every this many runs, a run also writes the whole kept id set, so a run reads
+# that roll-up and the runs after it instead of every earlier run's ids.
+KEPT_ROLLUP_EVERY = 32
+_KEPT_ALL = "kept_all"
 
 
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
@@ -82,7 +86,26 @@ def _rows(spark: SparkSession, table: str, attempts: list[str], outcome: str) ->
     return spark.read.schema(schema.CLEANED_SCHEMA).parquet(*paths).select(*schema.CLEANED_COLUMNS)
 
 
-def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples: int = schema.MIN_SAMPLES) -> bool:
+def _kept_paths(spark: SparkSession, table: str, done: dict[int, str], earlier: list[int]) -> list[str]:
+    """Folders holding every id kept before the current run: the newest roll-up, then later runs' ids.
+
+    The newest roll-up is found by looking back from the last run, so it is
+    at most one roll-up interval away.
+    """
+    for r in reversed(earlier):
+        rollup = f"{table}/{_KEPT_ALL}/{done[r]}"
+        if storage.exists(spark, rollup):
+            return [rollup, *[f"{table}/{_KEPT}/{done[x]}" for x in earlier if x > r]]
+    return [f"{table}/{_KEPT}/{done[r]}" for r in earlier]
+
+
+def clean_incrementally(
+    raw_batch: DataFrame,
+    table: str,
+    run: int,
+    min_samples: int = schema.MIN_SAMPLES,
+    rollup_every: int = KEPT_ROLLUP_EVERY,
+) -> bool:
     """Merge one batch of raw rows into the cleaned table at ``table``.
 
     Runs are numbered from 1 in arrival order. Rows of vehicles already kept
@@ -107,7 +130,7 @@ def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples:
         raise ValueError(f"run {run} needs runs 1..{run - 1} committed first")
     attempt = f"run={run}-{uuid.uuid4().hex[:12]}"
     new = project_samples(raw_batch).where(F.col("id").isNotNull())
-    kept_paths = [f"{table}/{_KEPT}/{done[r]}" for r in earlier]
+    kept_paths = _kept_paths(spark, table, done, earlier)
     if earlier:
         kept_before = spark.read.schema("id string").parquet(*kept_paths)
         pending_before = _rows(spark, table, [done[earlier[-1]]], _PENDING)
@@ -117,6 +140,8 @@ def clean_incrementally(raw_batch: DataFrame, table: str, run: int, min_samples:
         candidates = rows = new
     well_sampled_ids(candidates, min_samples).write.mode("errorifexists").parquet(f"{table}/{_KEPT}/{attempt}")
     kept = spark.read.schema("id string").parquet(*kept_paths, f"{table}/{_KEPT}/{attempt}")
+    if run % rollup_every == 0:
+        kept.write.mode("errorifexists").parquet(f"{table}/{_KEPT_ALL}/{attempt}")
     outcome = F.when(F.col("_kept"), F.lit(_CLEANED)).otherwise(F.lit(_PENDING)).alias("outcome")
     marked = rows.join(kept.withColumn("_kept", F.lit(True)), "id", "left").select(
         *schema.CLEANED_COLUMNS, F.coalesce("_kept", F.lit(False)).alias("_kept")

@@ -232,11 +232,13 @@ def test_incremental_cleaning_equals_whole_cleaning_after_every_run(spark, scrat
         raw_rows(spark, stuck[60:] + three_step[50:100] + no_id),
         raw_rows(spark, three_step[100:] + repeated[100:]),
     ]
-    table = os.path.join(scratch_dir, "incremental_odd")
-    so_far = None
-    for run, batch in enumerate(batches, start=1):
-        assert cleaning_plans.clean_incrementally(batch, table, run)
-        so_far = batch if so_far is None else so_far.unionByName(batch)
-        assert_same_bag(rows_of(cleaning_plans.read_incremental(spark, table)), rows_of(cleaning.clean(so_far)))
-    ids = {r["id"] for r in cleaning_plans.read_incremental(spark, table).select("id").distinct().collect()}
-    assert ids == {"three_step", "twins"}
+    for rollup_every in (2, 32):
+        table = os.path.join(scratch_dir, f"incremental_odd_{rollup_every}")
+        so_far = None
+        for run, batch in enumerate(batches, start=1):
+            assert cleaning_plans.clean_incrementally(batch, table, run, rollup_every=rollup_every)
+            so_far = batch if so_far is None else so_far.unionByName(batch)
+            assert_same_bag(rows_of(cleaning_plans.read_incremental(spark, table)), rows_of(cleaning.clean(so_far)))
+        ids = {r["id"] for r in cleaning_plans.read_incremental(spark, table).select("id").distinct().collect()}
+        assert ids == {"three_step", "twins"}
+    assert os.path.isdir(os.path.join(scratch_dir, "incremental_odd_2", "kept_all"))
