@@ -20,6 +20,9 @@ from .. import schema, storage
 from ..sources.landed_csv import split_landed_lines
 
 _COMMITS, _RUNS = "_commits", "runs"
+# Every this many runs, a run also writes the list of all files ingested so far,
+# so the next runs read that list and the later runs' lists, not every run's.
+FILES_ROLLUP_EVERY = 32
 
 INGESTED_SCHEMA = T.StructType(
     [T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()), *schema.RAW_SCHEMA.fields]
@@ -31,15 +34,25 @@ def _committed_runs(spark: SparkSession, table: str) -> list[str]:
     return [storage.read_text(spark, f"{table}/{_COMMITS}/{n}").strip() for n in sorted(names)]
 
 
-def ingest_landed_lines(lines: DataFrame, table: str) -> int:
+def _done_file_paths(spark: SparkSession, table: str, runs: list[str]) -> list[str]:
+    """Folders listing every file ingested by ``runs``: the newest roll-up, then later runs' lists."""
+    for i in range(len(runs) - 1, -1, -1):
+        rollup = f"{table}/{_RUNS}/{runs[i]}/files_all"
+        if storage.exists(spark, rollup):
+            return [rollup, *[f"{table}/{_RUNS}/{r}/files" for r in runs[i + 1 :]]]
+    return [f"{table}/{_RUNS}/{r}/files" for r in runs]
+
+
+def ingest_landed_lines(lines: DataFrame, table: str, rollup_every: int = FILES_ROLLUP_EVERY) -> int:
     """Append the rows of files not yet ingested into ``table``; returns how many new files.
 
     A rerun over the same files adds nothing.
     """
     spark = lines.sparkSession
     runs = _committed_runs(spark, table)
+    done_paths = _done_file_paths(spark, table, runs)
     if runs:
-        done_files = spark.read.schema("file string").parquet(*[f"{table}/{_RUNS}/{r}/files" for r in runs])
+        done_files = spark.read.schema("file string").parquet(*done_paths)
         fresh = lines.join(done_files, "file", "left_anti")
     else:
         fresh = lines
@@ -57,6 +70,9 @@ def ingest_landed_lines(lines: DataFrame, table: str) -> int:
     classified.write.mode("errorifexists").partitionBy("outcome").parquet(f"{run_dir}/parsed")
     new_files.write.mode("errorifexists").parquet(f"{run_dir}/files")
     n_files = spark.read.parquet(f"{run_dir}/files").count()
+    if (len(runs) + 1) % rollup_every == 0:
+        every_file = spark.read.schema("file string").parquet(*done_paths, f"{run_dir}/files")
+        every_file.write.mode("errorifexists").parquet(f"{run_dir}/files_all")
     storage.write_text_atomically(spark, f"{table}/{_COMMITS}/{stamp}", stamp)
     return n_files
 

@@ -137,3 +137,17 @@ def test_ingest_twice_adds_nothing(spark, scratch_dir):
     expected_valid, expected_bad = brute_force(_made_up_lines())
     assert_same_bag(first, expected_valid)
     assert_same_bag(rows_of(ingest.read_quarantine(spark, table)), expected_bad)
+
+
+def test_ingest_reads_rolled_up_file_lists(spark, scratch_dir):
+    all_lines = spark.createDataFrame(_made_up_lines(), schema.CSV_LINES_SCHEMA)
+    only_a = all_lines.where("file = 'a.csv'")
+    table = os.path.join(scratch_dir, "raw_rolled")
+    assert ingest.ingest_landed_lines(only_a, table, rollup_every=2) == 1
+    assert ingest.ingest_landed_lines(all_lines, table, rollup_every=2) == 1
+    assert ingest.ingest_landed_lines(all_lines, table, rollup_every=2) == 0
+    runs = sorted(os.listdir(os.path.join(table, "runs")))
+    assert [os.path.isdir(os.path.join(table, "runs", r, "files_all")) for r in runs] == [False, True, False]
+    expected_valid, expected_bad = brute_force(_made_up_lines())
+    assert_same_bag(rows_of(ingest.read_ingested(spark, table)), expected_valid)
+    assert_same_bag(rows_of(ingest.read_quarantine(spark, table)), expected_bad)
