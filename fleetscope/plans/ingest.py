@@ -57,6 +57,10 @@ def ingest_landed_lines(lines: DataFrame, table: str, rollup_every: int = FILES_
     else:
         fresh = lines
     new_files = fresh.select("file").distinct()
+    # Counting new files reads only the file column; a rerun with nothing new
+    # stops here instead of parsing and writing empty outputs.
+    if new_files.isEmpty():
+        return 0
     stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     run_dir = f"{table}/{_RUNS}/{stamp}"
     classified = split_landed_lines(fresh).select(

@@ -147,7 +147,8 @@ def test_ingest_reads_rolled_up_file_lists(spark, scratch_dir):
     assert ingest.ingest_landed_lines(all_lines, table, rollup_every=2) == 1
     assert ingest.ingest_landed_lines(all_lines, table, rollup_every=2) == 0
     runs = sorted(os.listdir(os.path.join(table, "runs")))
-    assert [os.path.isdir(os.path.join(table, "runs", r, "files_all")) for r in runs] == [False, True, False]
+    # The third call finds nothing new and commits no run.
+    assert [os.path.isdir(os.path.join(table, "runs", r, "files_all")) for r in runs] == [False, True]
     expected_valid, expected_bad = brute_force(_made_up_lines())
     assert_same_bag(rows_of(ingest.read_ingested(spark, table)), expected_valid)
     assert_same_bag(rows_of(ingest.read_quarantine(spark, table)), expected_bad)
