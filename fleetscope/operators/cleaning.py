@@ -94,7 +94,11 @@ def cleaning_row_counts(samples: DataFrame, min_samples: int = schema.MIN_SAMPLE
 
 def cleaning_diagnostics(samples: DataFrame, min_samples: int = schema.MIN_SAMPLES) -> DataFrame:
     """One row: rows_before, rows_after and mean_samples, from one aggregate."""
-    counts = vehicle_counts(samples)
+    return diagnostics_from_counts(vehicle_counts(samples), min_samples)
+
+
+def diagnostics_from_counts(counts: DataFrame, min_samples: int = schema.MIN_SAMPLES) -> DataFrame:
+    """The cleaning diagnostics from per-vehicle counts (``vehicle_counts``), a fleet-sized table."""
     return counts.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows_before"),
         F.coalesce(F.sum(F.when(F.col("n_samples") >= int(min_samples), F.col("n_samples"))), F.lit(0))

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema, storage
-from ..operators.cleaning import cleaning_diagnostics, keep_well_sampled, project_samples, well_sampled_ids
+from ..operators.cleaning import (
+    diagnostics_from_counts,
+    keep_well_sampled,
+    project_samples,
+    vehicle_counts,
+    well_sampled_ids,
+)
 from ..sources.files import publish_table
 from ..sources.tables import read_table
 
@@ -42,8 +48,15 @@ def clean_trace(raw: DataFrame, target: str, min_samples: int = schema.MIN_SAMPL
     if storage.exists(spark, target):
         raise FileExistsError(f"target exists: {target}")
     samples = project_samples(raw)
-    keep_well_sampled(samples, min_samples).write.mode("errorifexists").parquet(target)
-    diag = cleaning_diagnostics(samples, min_samples).first()
+    # Per-vehicle counts are written once (a table the size of the fleet): the
+    # cutoff's id set and the diagnostics both read them, so the raw trace is
+    # aggregated once and scanned in full once.
+    counts_dir = storage.new_job_dir(spark, "vehicle_counts")
+    vehicle_counts(samples).write.mode("errorifexists").parquet(counts_dir)
+    counts = spark.read.schema("id string, rows long, n_samples long").parquet(counts_dir)
+    ids = counts.where(F.col("id").isNotNull() & (F.col("n_samples") >= int(min_samples))).select("id")
+    keep_well_sampled(samples, min_samples, ids=ids).write.mode("errorifexists").parquet(target)
+    diag = diagnostics_from_counts(counts, min_samples).first()
     return CleaningResult(
         path=target,
         rows_before=int(diag["rows_before"]),

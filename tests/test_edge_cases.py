@@ -242,3 +242,16 @@ def test_incremental_cleaning_equals_whole_cleaning_after_every_run(spark, scrat
         ids = {r["id"] for r in cleaning_plans.read_incremental(spark, table).select("id").distinct().collect()}
         assert ids == {"three_step", "twins"}
     assert os.path.isdir(os.path.join(scratch_dir, "incremental_odd_2", "kept_all"))
+
+
+def test_stored_cleaning_reports_the_diagnostics_of_its_input(spark, odd, scratch_dir):
+    raw = spark.read.schema(schema.RAW_SCHEMA).parquet(os.path.join(odd, "raw_trace.parquet"))
+    samples = cleaning.project_samples(raw)
+    assert samples.where(F.col("id").isNull()).count() > 0
+    result = cleaning_plans.clean_trace(raw, os.path.join(scratch_dir, "cleaned_odd"))
+    expected = cleaning.cleaning_diagnostics(samples).first()
+    assert (result.rows_before, result.rows_after) == (expected["rows_before"], expected["rows_after"])
+    assert result.mean_samples == pytest.approx(expected["mean_samples"], rel=1e-12)
+    assert result.rows_before == raw.count()
+    assert_same_bag(rows_of(result.read(spark)), rows_of(cleaning.clean(raw)))
+    assert result.read(spark).count() == result.rows_after
