@@ -29,11 +29,11 @@ from .word_arrays import SLICE_TEXT_BITS, Texts, mix, slices, word_bounds, words
 BAND = 1.4
 LARGEST_SET = 1 << 40
 HASH_BITS = np.uint64(64 - SLICE_TEXT_BITS)
-PROFILE = 32
+SKETCH_BITS = 1024
 # A signature of fewer shingles says little. It is left out where a set has others to spare.
 LEAST_SHINGLES = 2
 # How many nodes of a group are compared with all others at first; four times as many in each later round.
-HUBS = 8
+HUBS = 2
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +57,16 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << int(HASH_BITS)) - 1), bounds
 
 
-def profiles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many shingles of each set fall into each of PROFILE classes; differences between two sets show there in part."""
+def sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits for each set: whether an odd number of its shingles falls into each class.
+
+    Every difference between two sets changes one bit at most, so the bits in which two
+    sketches differ are never more than the differences.
+    """
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    classes = (hashes & np.uint64(PROFILE - 1)).astype(np.int64)
-    return np.bincount(text * PROFILE + classes, minlength=(len(bounds) - 1) * PROFILE).astype(np.int32)
+    classes = (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    counts = np.bincount(text * SKETCH_BITS + classes, minlength=(len(bounds) - 1) * SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -133,7 +138,7 @@ class Bands:
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``profile`` and ``signatures`` of every row."""
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``sketch`` and ``signatures`` of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
@@ -149,7 +154,7 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         rows.column(0),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(set_hashes(hashes, bounds), mask=sizes == 0),
-                        pa.FixedSizeListArray.from_arrays(pa.array(profiles(hashes, bounds)), PROFILE).cast(pa.list_(pa.int32())),
+                        pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds)), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[order].view(np.int64))),
                     ],
                     names=[f.name for f in returned],
@@ -160,7 +165,7 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             docs.schema["doc_id"],
             T.StructField("n_shingles", T.LongType()),
             T.StructField("node", T.LongType()),
-            T.StructField("profile", T.ArrayType(T.IntegerType())),
+            T.StructField("sketch", T.ArrayType(T.LongType())),
             T.StructField("signatures", T.ArrayType(T.LongType())),
         ]
     )
@@ -207,8 +212,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         .select("signature", "node", F.col("node").alias("component")),
         "signature-groups",
     )
-    profiled = signed.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "profile")
-    chosen = stored(profiled.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
+    sketched = signed.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch")
+    chosen = stored(sketched.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
     links = chosen.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
     hubs = HUBS
@@ -239,11 +244,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 def _linked(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose sets are similar.
 
-    Sizes and profiles bound the number of differences from below. All shingles are
+    Sizes and sketches bound the number of differences from below. All shingles are
     compared only for the pairs that pass, and built only for the documents in those.
     """
-    known = chosen.select("node", "n_shingles", "profile")
-    differing = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    known = chosen.select("node", "n_shingles", "sketch")
+    differing = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     near = stored(
         pairs.join(known.toDF("a", "n_a", "p_a"), "a")
         .join(known.toDF("b", "n_b", "p_b"), "b")
