@@ -89,7 +89,7 @@ class ItemIndex:
     @staticmethod
     def build(rows: list[tuple[object, str]]) -> ItemIndex:
         hashes = [pairs(_hashes(text)) for _, text in rows]
-        lengths = np.array([len(h) for h in hashes])
+        lengths = np.array([len(h) for h in hashes], dtype=np.int64)
         item = np.repeat(np.arange(len(rows)), lengths)
         terms, term = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_inverse=True)
         entries, counts = np.unique(term * len(rows) + item, return_counts=True)
