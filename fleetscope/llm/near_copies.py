@@ -137,28 +137,17 @@ class Bands:
         return found[kept], np.repeat(sets[of_partition], 3).reshape(-1, 3)[kept]
 
 
-def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``sketch`` and ``signatures`` of every row."""
+def _described(docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty) and ``sketch`` of every row."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = Bands(percent)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch, "text"):
                 hashes, bounds = shingle_sets(texts, size)
                 sizes = np.diff(bounds)
-                found, owner = bands.signatures(hashes, bounds)
-                order = np.argsort(owner, kind="stable")
-                offsets = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
-                yield pa.record_batch(
-                    [
-                        rows.column(0),
-                        pa.array(sizes.astype(np.int64)),
-                        pa.array(set_hashes(hashes, bounds), mask=sizes == 0),
-                        pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds)), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[order].view(np.int64))),
-                    ],
-                    names=[f.name for f in returned],
-                )
+                bits = pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds)), SKETCH_BITS // 64)
+                columns = [pa.array(sizes.astype(np.int64)), pa.array(set_hashes(hashes, bounds), mask=sizes == 0)]
+                yield pa.record_batch([rows.column(0), *columns, bits.cast(pa.list_(pa.int64()))], names=[f.name for f in returned])
 
     returned = T.StructType(
         [
@@ -166,10 +155,30 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             T.StructField("n_shingles", T.LongType()),
             T.StructField("node", T.LongType()),
             T.StructField("sketch", T.ArrayType(T.LongType())),
-            T.StructField("signatures", T.ArrayType(T.LongType())),
         ]
     )
-    return docs.select("doc_id", "text").mapInArrow(sign, returned)
+    return docs.select("doc_id", "text").mapInArrow(describe, returned)
+
+
+def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """A row for each ``node`` and ``signature``; copies of a set may repeat them.
+
+    They outweigh the texts, so they go straight to the shuffle and are not stored.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = Bands(percent)
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                hashes, bounds = shingle_sets(texts, size)
+                nodes = set_hashes(hashes, bounds)
+                found, owner = bands.signatures(hashes, bounds)
+                first = np.zeros(len(nodes), dtype=bool)
+                first[np.unique(nodes, return_index=True)[1]] = True
+                found, owner = found[first[owner]], owner[first[owner]]
+                yield pa.record_batch([pa.array(nodes[owner]), pa.array(found.view(np.int64))], names=["node", "signature"])
+
+    return docs.select("text").mapInArrow(sign, "node long, signature long")
 
 
 def _sets_of(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
@@ -195,24 +204,24 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     id is the smallest doc_id reachable by links. Null, empty and blank texts have no
     shingles and are linked with nothing. Rows that repeat a doc_id are judged one by one.
     """
-    signed = stored(_signed(docs, size, percent).withColumn("_row", F.monotonically_increasing_id()), "signed-sets")
+    described = stored(_described(docs, size).withColumn("_row", F.monotonically_increasing_id()), "described-sets")
     nodes = (
-        signed.where("node is not null")
+        described.where("node is not null")
         .groupBy("node")
         .agg(F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
     )
     nodes = stored(nodes, "distinct-sets")
     by_signature = Window.partitionBy("signature")
     groups = stored(
-        signed.join(nodes.select("_row"), "_row", "left_semi")
-        .select("node", F.explode("signatures").alias("signature"))
+        _signatures(docs, size, percent)
         .withColumn("_least", F.min("node").over(by_signature))
         .withColumn("_most", F.max("node").over(by_signature))
         .where("_least < _most")
-        .select("signature", "node", F.col("node").alias("component")),
+        .select("signature", "node", F.col("node").alias("component"))
+        .distinct(),
         "signature-groups",
     )
-    sketched = signed.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch")
+    sketched = described.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch")
     chosen = stored(sketched.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
     links = chosen.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
@@ -238,7 +247,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = named.join(ids, "component").select("node", "component_id")
-    return signed.join(found, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return described.join(found, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
