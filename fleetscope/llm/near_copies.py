@@ -29,11 +29,11 @@ from .word_arrays import SLICE_TEXT_BITS, Texts, mix, slices, word_bounds, words
 BAND = 1.4
 LARGEST_SET = 1 << 40
 HASH_BITS = np.uint64(64 - SLICE_TEXT_BITS)
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 # A signature of fewer shingles says little. It is left out where a set has others to spare.
 LEAST_SHINGLES = 2
 # How many nodes of a group are compared with all others at first; four times as many in each later round.
-HUBS = 2
+HUBS = 1
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
