@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from .. import schema
 
+# Seconds on either side of the origin that a timestamp can hold with room to spare.
+MOST_SECONDS = 200_000_000_000
+
 
 def speed_to_kmh(speed: Column | str = "speed") -> Column:
     """m/s to km/h, rounded half away from zero to two places (NULL and NaN pass)."""
@@ -21,7 +24,8 @@ def timestep_to_timestamp(timestep: Column | str = "timestep", origin_epoch: int
     timestep that is NaN or out of range gives NULL instead of failing the job.
     """
     whole_seconds = _col(timestep).try_cast("long")
-    return F.timestamp_seconds(F.lit(origin_epoch) + whole_seconds)
+    in_range = whole_seconds.between(-MOST_SECONDS, MOST_SECONDS)
+    return F.timestamp_seconds(F.lit(origin_epoch) + F.when(in_range, whole_seconds))
 
 
 def normalize_vehicle_type(vehicle_type: Column | str = "type", mapping: dict[str, str] | None = None) -> Column:

@@ -7,6 +7,9 @@ compares.
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from ..operators import cleaning as ops
 from ..operators import ordering, quality
 from ..params import TimeSpan
 from ..plans import cleaning as plans
+from ..plans.quarantine import store_checked
 from ..plans.reports import speed_report
 from . import tables
 
@@ -185,12 +189,20 @@ def trace_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_raw_trace(tables.raw_trace(spark, tables_dir))
+    """Store valid rows for cleaning and defective ones in quarantine; returns the latter."""
+    checked = quality.with_raw_defect(tables.raw_trace(spark, tables_dir))
+    return store_checked(checked, storage.new_job_dir(spark, "validate_raw_trace")).quarantined
 
 
 def clean_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw trace into a new stored table and return the table read back."""
-    result = plans.clean_trace(tables.raw_trace(spark, tables_dir), storage.new_job_dir(spark, "clean_trace"))
+    """Clean the raw trace into a new stored table and return the table read back.
+
+    The run's figures (rows before and after the cutoff, mean samples) are stored beside it.
+    """
+    target = storage.new_job_dir(spark, "clean_trace")
+    result = plans.clean_trace(tables.raw_trace(spark, tables_dir), f"{target}/trace")
+    figures = json.dumps({k: v for k, v in asdict(result).items() if k != "path"})
+    storage.write_text_atomically(spark, f"{target}/figures.json", figures)
     return result.read(spark)
 
 
@@ -201,13 +213,12 @@ def clean_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_cleaned_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish a fresh cleaned trace to a shared target, twice, and read the current one."""
+    """Publish a fresh cleaned trace to a shared target and read the current one."""
     from ..sources.files import read_published
 
     target = storage.new_job_dir(spark, "published_cleaned_trace")
     raw = tables.raw_trace(spark, tables_dir)
     plans.publish_cleaned_trace(raw, target)
-    plans.publish_cleaned_trace(raw, target)
     return read_published(spark, target)
 
 

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import storage
 from ..operators import approx, metrics, ordering, quality, selection
 from ..params import BoundingBox, TimeSpan
 from ..plans import reports
+from ..plans.quarantine import store_checked
+from ..sources.files import export_records
 from . import tables
 
 _SPAN = "timestamp BETWEEN TIMESTAMPTZ '2023-02-11 09:30:00+00' AND TIMESTAMPTZ '2023-02-11 10:30:00+00'"
@@ -165,8 +168,10 @@ def vehicles_above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def speed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The example-hour report's summary row (its listing is ``samples_above_threshold``)."""
-    return reports.speed_report(tables.positions(spark, tables_dir), span=TimeSpan.example()).summary
+    """The example-hour report: returns its summary row and writes its listing as JSON records."""
+    report = reports.speed_report(tables.positions(spark, tables_dir), span=TimeSpan.example())
+    export_records(report.listing, f"{storage.new_job_dir(spark, 'speed_report')}/listing")
+    return report.summary
 
 
 def report_with_listing_in_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +229,9 @@ def deduplicate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_positions(tables.positions(spark, tables_dir))
+    """Store valid rows apart from defective ones; returns the latter, each with its reason."""
+    checked = quality.with_position_defect(tables.positions(spark, tables_dir))
+    return store_checked(checked, storage.new_job_dir(spark, "validate_positions")).quarantined
 
 
 def type_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def stream_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "stream_dedup_positions")
     wait(sq.start_dedup_positions(_positions_stream(spark, tables_dir), out, checkpoint))
-    return sq.read_parquet_sink(spark, out)
+    return sq.read_distinct_positions(spark, out)
 
 
 def late_rows_of(spark: SparkSession, arriving_positions_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schema
+from ..storage import stored
 from ..functions import normalize_vehicle_type, speed_to_kmh, timestep_to_timestamp
 
 
@@ -67,9 +68,11 @@ def keep_well_sampled(samples: DataFrame, min_samples: int = schema.MIN_SAMPLES,
     """Every row of the vehicles with at least ``min_samples`` rows.
 
     Rows with a NULL id never match. Repeated rows stay repeated. Applying it
-    twice gives the same rows. ``ids`` may pass a precomputed id set.
+    twice gives the same rows. ``ids`` may pass a precomputed id set; otherwise
+    the ids are stored first, since Spark splits the rows of a dominant vehicle
+    over several tasks only if the other side comes from a table.
     """
-    keep = well_sampled_ids(samples, min_samples) if ids is None else ids
+    keep = stored(well_sampled_ids(samples, min_samples), "well_sampled_ids") if ids is None else ids
     return samples.join(keep, "id", "left_semi")
 
 

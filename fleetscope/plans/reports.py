@@ -20,7 +20,7 @@ from ..functions import statistics_columns
 from ..functions.predicates import ts_literal
 from ..operators.metrics import report_summary
 from ..operators.selection import samples_above_threshold, select_samples
-from ..params import BoundingBox, TimeSpan, check_measure, check_threshold, epoch_micros
+from ..params import BoundingBox, TimeSpan, check_measure, check_threshold
 
 
 @dataclass
@@ -78,8 +78,8 @@ def _to_request(row) -> ReportRequest:
     return ReportRequest(
         request_id=int(row["request_id"]),
         vehicle_type=row["vehicle_type"],
-        start_us=epoch_micros(start) if start is not None and end is not None else None,
-        end_us=epoch_micros(end) if start is not None and end is not None else None,
+        start_us=start if end is not None else None,
+        end_us=end if start is not None else None,
         box=tuple(float(b) for b in bounds) if all(b is not None for b in bounds) else None,
         measure=measure,
         threshold=check_threshold(float(row["threshold"])),
@@ -125,7 +125,9 @@ MAX_REQUESTS = 10_000
 
 def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list[ReportRequest]:
     """The request rows, checked to be a bounded parameter table."""
-    rows = requests.limit(max_requests + 1).collect()
+    # Times leave Spark as numbers, so the clock zone of this machine can't shift them.
+    micros = {c: F.unix_micros(c) for c in ("start_time", "end_time")}
+    rows = requests.withColumns(micros).limit(max_requests + 1).collect()
     if len(rows) > max_requests:
         raise ValueError(f"more than {max_requests} report requests; split the batch")
     return [_to_request(r) for r in rows]

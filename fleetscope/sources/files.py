@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from .. import schema, storage
 
 _COMMITS = "_commits"
+# Instants with all their microseconds.
+TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# What no cell holds: only cells without anything in them are NULL, and "" is an empty text.
+NO_CELL = "\u0000"
 
 
 def write_cleaned_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
@@ -31,6 +35,7 @@ def write_cleaned_csv(df: DataFrame, path: str, *, single_file: bool = False) ->
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMPS)
         .csv(path)
     )
     return path
@@ -59,6 +64,8 @@ def _read_csv_by_header(spark: SparkSession, path: str, declared: T.StructType,
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
+        .option("nullValue", NO_CELL)
+        .option("multiLine", True)
         .option("mode", mode)
         .schema(ordered)
         .csv(path)
@@ -108,7 +115,7 @@ def read_raw_csv(spark: SparkSession, path: str, *, mode: str = "FAILFAST") -> D
 
 def export_records(df: DataFrame, path: str) -> str:
     """Write one JSON record per row, keeping NULL fields as explicit nulls."""
-    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", False).option("timestampFormat", TIMESTAMPS).json(path)
     return path
 
 

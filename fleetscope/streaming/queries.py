@@ -24,8 +24,6 @@ from .sinks import committed_batch_writer, compact_latest, read_committed, read_
 
 # Rows may arrive this late (in event time) and still count.
 DEFAULT_LATENESS = "15 minutes"
-# Watermark delay: the lateness plus a margin for rows exactly that late.
-DEFAULT_WATERMARK = "16 minutes"
 
 
 def _start(df: DataFrame, checkpoint: str, *, mode: str = "append", table: str | None = None, path: str | None = None) -> StreamingQuery:
@@ -104,15 +102,15 @@ _MINUTE_STATS = T.StructType(
 )
 
 
-def start_minute_speed_stats(positions: DataFrame, table: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Speed statistics per event-time minute; rows within the watermark delay still count.
+def start_minute_speed_stats(positions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Speed statistics per event-time minute, however late its rows arrive.
 
-    A minute's state is dropped once the watermark passes its end, so state
-    holds only the minutes that late rows can still change.
+    The state is one small row for each minute of the trace (1,440 a day), so no
+    minute has to be closed and files may arrive in any order. A changed minute
+    replaces its earlier row.
     """
     per_minute = (
         positions.where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", watermark)
         .groupBy(F.window("timestamp", "1 minute"))
         .agg(*statistics_columns("speed_kmh"), F.count(F.lit(1)).alias("n_samples"))
         .select(F.col("window.start").alias("minute_start"), "mean_value", "max_value", "min_value", "stddev_value", "n_samples")
@@ -202,15 +200,42 @@ def compact_stream_table(spark: SparkSession, table: str, stream: str) -> int |
 # ----------------------------------------------------------------- deduplicate
 
 
-def start_dedup_positions(positions: DataFrame, path: str, checkpoint: str, watermark: str = DEFAULT_WATERMARK) -> StreamingQuery:
-    """Drop exact repeats, keeping the first arrival, into an exactly-once Parquet sink.
+_DISTINCT_POSITIONS = T.StructType(
+    [*schema.CLEANED_SCHEMA.fields, *[T.StructField(n, T.LongType()) for n in ("_hour", "_key1", "_key2")]]
+)
+
+
+def start_dedup_positions(positions: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Drop exact repeats, however far apart they arrive.
 
-    A repeat is identical in every column, event time included, so a row's
-    state can be dropped once the watermark passes its time; a repeat can
-    arrive up to the watermark delay after the first copy.
+    Each micro-batch keeps its distinct rows that no earlier batch stored. Repeats
+    agree in event time too, so a batch is compared only with stored rows of the
+    hours it touches. Rows are compared by two hashes over all columns, in which
+    NULL equals NULL. Read the result with ``read_distinct_positions``.
     """
-    deduped = positions.withWatermark("timestamp", watermark).dropDuplicates(schema.CLEANED_COLUMNS)
-    return _start(deduped, checkpoint, mode="append", path=path)
+    write = committed_batch_writer(table)
+    columns = schema.CLEANED_COLUMNS
+    present = [F.col(c).isNull() for c in columns]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = batch.dropDuplicates(columns).select(
+            *columns,
+            F.coalesce(F.floor(F.unix_micros("timestamp") / 3_600_000_000), F.lit(-1)).cast("long").alias("_hour"),
+            F.xxhash64(*columns, *present).alias("_key1"),
+            F.xxhash64(*present, *columns).alias("_key2"),
+        )
+        first, last = arrived.agg(F.min("_hour"), F.max("_hour")).first()
+        if first is None:
+            return
+        stored = read_committed(spark, table, _DISTINCT_POSITIONS).where(F.col("_hour").between(first, last) & (F.col("_batch") < batch_id))
+        write(arrived.join(stored.select("_key1", "_key2"), ["_key1", "_key2"], "left_anti").select(*_DISTINCT_POSITIONS.names), batch_id)
+
+    return positions.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(merge).start()
+
+
+def read_distinct_positions(spark: SparkSession, table: str) -> DataFrame:
+    return read_committed(spark, table, _DISTINCT_POSITIONS).select(*schema.CLEANED_COLUMNS)
 
 
 # ------------------------------------------------------------------- late rows
@@ -291,15 +316,10 @@ def read_clean_trace(spark: SparkSession, table: str) -> DataFrame:
     return read_incremental(spark, table)
 
 
-def read_parquet_sink(spark: SparkSession, path: str, declared: T.StructType = schema.CLEANED_SCHEMA) -> DataFrame:
-    """What an exactly-once Parquet sink has committed (its metadata log decides)."""
-    return spark.read.schema(declared).parquet(path).select(*[f.name for f in declared.fields])
-
-
 # ------------------------------------------------------------- landed CSV files
 
 
-def landed_files_stream(spark: SparkSession, root: str, *, partition_column: str | None = None, max_files_per_trigger: int = 10) -> DataFrame:
+def landed_files_stream(spark: SparkSession, root: str, *, partition_column: str | None = None, max_files_per_trigger: int = 10_000) -> DataFrame:
     """CSV files landing under ``root``, one row per whole file: file name and text.
 
     The file name is the path below ``root``, or the value of a partition

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -16,13 +16,16 @@ _COMMITS = "_commits"
 _SNAPSHOTS = "_snapshots"
 
 
-def table_stream(spark: SparkSession, path: str, declared: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, declared: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files at ``path`` (a folder, a file or a glob) read as a stream.
 
     A single file is read through a glob on its folder, which the file stream
     source requires; new files landing under a folder become new micro-batches.
+    A micro-batch takes all waiting files, or ``max_files_per_trigger`` of them.
     """
-    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(declared)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and "*" not in path:
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("basePath", folder)
@@ -144,7 +147,3 @@ def compact_latest(spark: SparkSession, table: str, declared: T.StructType, keys
     rows.select(*[f.name for f in _with_batch(declared).fields]).write.mode("errorifexists").parquet(f"{table}/{folder}")
     storage.write_text_atomically(spark, f"{table}/{_SNAPSHOTS}/{last:012d}", folder)
     return last
-
-
-def column_or(df: DataFrame, name: str, default: Column) -> Column:
-    return F.col(name) if name in df.columns else default

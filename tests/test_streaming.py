@@ -123,7 +123,7 @@ def test_dedup_stream(spark, small_positions, scratch_dir):
     staged_positions(spark, path, scratch_dir)
     out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
     run_in_two_goes(spark, schema.CLEANED_SCHEMA, scratch_dir, lambda s: sq.start_dedup_positions(s, out, cp))
-    assert_same_bag(rows_of(sq.read_parquet_sink(spark, out)), rows_of(quality.deduplicate(batch)))
+    assert_same_bag(rows_of(sq.read_distinct_positions(spark, out)), rows_of(quality.deduplicate(batch)))
 
 
 def test_clean_trace_stream(spark, scratch_dir):
