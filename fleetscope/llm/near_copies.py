@@ -6,6 +6,11 @@ split into so many partitions that at least one of them has no more than one dif
 and that one is split into three parts. Any two of the parts make a signature, and one of
 the three pairs must be free of differences: so similar sets share a signature.
 
+There are some partitions more than that needs, so similar sets share signatures in several.
+Each set leaves out its smallest and most common signatures, from as many partitions as it can spare: the
+rarest signature that two similar sets share is never among them. Lines and passages that many
+texts have in common then no longer bring those texts together.
+
 Equal sets are one node from the start. Within a group of nodes that share a signature,
 the first few are compared with all others, round after round, until every node of the
 group is in one component or has been compared with the rest. No group is paired out.
@@ -34,6 +39,11 @@ SKETCH_BITS = 512
 LEAST_SHINGLES = 2
 # How many nodes of a group are compared with all others at first; four times as many in each later round.
 HUBS = 1
+# The low bits of a signature tell its partition, the next one whether its band's number is odd,
+# and the one after that whether it has fewer than LEAST_SHINGLES.
+PARTITION_BITS = 15
+# Sets with more copies than one in so many rows sign once, so there are never more of them than this.
+MANY_COPIES = 10_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +106,8 @@ class Bands:
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.lows, sizes, "right") - 1
 
-    def signatures(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures of some sets and the sets that they belong to.
+    def signatures(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All signatures of some sets, the sets that they belong to, and how many partitions each can still spare.
 
         A set also signs in the band above if a similar set can lie there. Bands whose sets
         can't differ at all need no signature.
@@ -110,7 +120,7 @@ class Bands:
         some = self.differences[bands] > 0
         sets, bands = sets[some], bands[some]
         if not len(sets):
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         parts = 3 * self.partitions[bands]
         first = np.cumsum(parts) - parts
         lengths = sizes[sets]
@@ -124,17 +134,24 @@ class Bands:
         sums = (sums[ends] - sums[ends - counts]).reshape(-1, 3)
         counts = counts.reshape(-1, 3)
         of_partition = np.repeat(np.arange(len(sets)), parts // 3)
-        salt = mix((bands[of_partition].astype(np.uint64) << np.uint64(40)) + (np.arange(len(sums)) - first[of_partition] // 3).astype(np.uint64))
+        partition = (np.arange(len(sums)) - first[of_partition] // 3).astype(np.uint64)
+        salt = mix((bands[of_partition].astype(np.uint64) << np.uint64(40)) + partition)
+        slot = ((bands[of_partition] & 1).astype(np.uint64) << np.uint64(PARTITION_BITS)) | (partition & np.uint64((1 << PARTITION_BITS) - 1))
         found, small = [], []
         for a, b in ((0, 1), (0, 2), (1, 2)):
-            found.append(mix(salt + np.uint64(a + b) + mix(sums[:, a] + mix(sums[:, b]))))
+            content = mix(salt + np.uint64(a + b) + mix(sums[:, a] + mix(sums[:, b])))
             small.append(counts[:, a] + counts[:, b] < LEAST_SHINGLES)
+            found.append((content << np.uint64(PARTITION_BITS + 2)) | (small[-1].astype(np.uint64) << np.uint64(PARTITION_BITS + 1)) | slot)
         found, small = np.stack(found, axis=1), np.stack(small, axis=1)
         # Similar sets share a signature in more than ``spare`` partitions. If at most that many
         # partitions of a set have a small signature, it is found by a larger one.
         weak = np.bincount(of_partition[small.any(axis=1)], minlength=len(sets))
-        kept = ~small | (weak > self.spare[bands])[of_partition][:, None]
-        return found[kept], np.repeat(sets[of_partition], 3).reshape(-1, 3)[kept]
+        spare = self.spare[bands]
+        kept = ~small | (weak > spare)[of_partition][:, None]
+        left = np.where(weak > spare, spare, spare - weak)
+        # Where partitions outnumber what a signature can tell, two could pass for one.
+        left[self.partitions[bands] > 1 << PARTITION_BITS] = 0
+        return found[kept], np.repeat(sets[of_partition], 3).reshape(-1, 3)[kept], np.repeat(left[of_partition], 3).reshape(-1, 3)[kept]
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
@@ -160,25 +177,61 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, returned)
 
 
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """A row for each ``node`` and ``signature``; copies of a set may repeat them.
+def _signatures(docs: DataFrame, copied: dict[int, object], size: int, percent: int) -> DataFrame:
+    """``node``, ``signature`` and ``spare``, the partitions that the node can leave out in the signature's band.
 
-    They outweigh the texts, so they go straight to the shuffle and are not stored.
+    Copies of a set may repeat its rows, but for the nodes in ``copied`` only the document
+    named there signs. Signatures outweigh the texts, so they go straight to the shuffle
+    and are not stored.
     """
+    often, signers = np.array(sorted(copied), dtype=np.int64), set(copied.values())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in batches:
-            for _, texts in slices(batch, "text"):
+            for rows, texts in slices(batch, "text"):
                 hashes, bounds = shingle_sets(texts, size)
                 nodes = set_hashes(hashes, bounds)
-                found, owner = bands.signatures(hashes, bounds)
-                first = np.zeros(len(nodes), dtype=bool)
-                first[np.unique(nodes, return_index=True)[1]] = True
-                found, owner = found[first[owner]], owner[first[owner]]
-                yield pa.record_batch([pa.array(nodes[owner]), pa.array(found.view(np.int64))], names=["node", "signature"])
+                found, owner, spare = bands.signatures(hashes, bounds)
+                signs = np.zeros(len(nodes), dtype=bool)
+                signs[np.unique(nodes, return_index=True)[1]] = True
+                for i in np.flatnonzero(np.isin(nodes, often)):
+                    signs[i] = rows.column(0)[int(i)].as_py() in signers
+                chosen = signs[owner]
+                columns = [nodes[owner[chosen]], found[chosen].view(np.int64), spare[chosen].astype(np.int32)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["node", "signature", "spare"])
 
-    return docs.select("text").mapInArrow(sign, "node long, signature long")
+    return docs.select("doc_id", "text").mapInArrow(sign, "node long, signature long, spare int")
+
+
+def _signature_groups(signed: DataFrame) -> DataFrame:
+    """``signature``, ``node`` and ``weight`` (the node's number of shared signatures), where several nodes share one.
+
+    Every node first leaves out its smallest and then its most common signatures, as far as it
+    can spare their partitions. All nodes go by the same order, so of the signatures that two
+    similar nodes share, which lie in more partitions than either can spare, the last one stays.
+    """
+    by_signature = Window.partitionBy("signature")
+
+    def shared(rows: DataFrame) -> DataFrame:
+        ends = rows.withColumn("_least", F.min("node").over(by_signature)).withColumn("_most", F.max("node").over(by_signature))
+        return ends.where("_least < _most").drop("_least", "_most")
+
+    slot = F.col("signature").bitwiseAND(F.lit((1 << (PARTITION_BITS + 1)) - 1))
+    in_order = [F.desc("small"), F.desc("common"), "signature"]
+    ranked = (
+        shared(signed.withColumn("common", F.count("*").over(by_signature)))
+        .distinct()
+        .withColumn("slot", slot)
+        .withColumn("band", F.shiftright("slot", PARTITION_BITS))
+        .withColumn("small", F.shiftright("signature", PARTITION_BITS + 1).bitwiseAND(F.lit(1)))
+        .repartition("node")
+        .withColumn("new", (F.row_number().over(Window.partitionBy("node", "band", "slot").orderBy(*in_order)) == 1).cast("int"))
+        .withColumn("partitions", F.sum("new").over(Window.partitionBy("node", "band").orderBy(*in_order)))
+        .where("partitions > spare")
+        .withColumn("weight", F.count("*").over(Window.partitionBy("node")))
+    )
+    return shared(ranked.select("signature", "node", "weight"))
 
 
 def _sets_of(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
@@ -208,39 +261,33 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     nodes = (
         described.where("node is not null")
         .groupBy("node")
-        .agg(F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
+        .agg(F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
     nodes = stored(nodes, "distinct-sets")
     by_signature = Window.partitionBy("signature")
-    groups = stored(
-        _signatures(docs, size, percent)
-        .withColumn("_least", F.min("node").over(by_signature))
-        .withColumn("_most", F.max("node").over(by_signature))
-        .where("_least < _most")
-        .select("signature", "node", F.col("node").alias("component"))
-        .distinct(),
-        "signature-groups",
-    )
+    many = nodes.where(F.col("copies") > described.count() // MANY_COPIES + 1).where("first_id is not null")
+    copied = {row.node: row.first_id for row in many.select("node", "first_id").collect()}
+    groups = stored(_signature_groups(_signatures(docs, copied, size, percent)).withColumn("component", F.col("node")), "signature-groups")
     sketched = described.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch")
     chosen = stored(sketched.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
     links = chosen.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
     hubs = HUBS
     while not groups.isEmpty():
-        placed = groups.withColumn("_place", F.row_number().over(by_signature.orderBy("node")))
-        first = placed.where(F.col("_place") <= hubs).toDF("signature", "a", "_own", "_hub")
+        placed = groups.withColumn("_place", F.row_number().over(by_signature.orderBy(F.desc("weight"), "node")))
+        first = placed.where(F.col("_place") <= hubs).select("signature", F.col("node").alias("a"), F.col("component").alias("_own"), F.col("_place").alias("_hub"))
         pairs = placed.join(first, "signature").where("_place > _hub and component <> _own")
         new = stored(_linked(docs, pairs.select("a", F.col("node").alias("b")).distinct(), chosen, size, percent), "similar-sets")
         if not new.isEmpty():
             links = links.union(new)
             components = stored(connected_components(links), "set-components")
-        left = placed.where(F.col("_place") > hubs).select("signature", "node")
+        left = placed.where(F.col("_place") > hubs).select("signature", "node", "weight")
         left = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         groups = stored(
             left.withColumn("_least", F.min("component").over(by_signature))
             .withColumn("_most", F.max("component").over(by_signature))
             .where("_least < _most")
-            .select("signature", "node", "component"),
+            .select("signature", "node", "weight", "component"),
             "signature-groups",
         )
         hubs *= 4

@@ -53,6 +53,22 @@ def test_components_equal_brute_force(spark, size, percent):
     assert found == by_brute_force(texts, size, percent)
 
 
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_passages_that_many_texts_share_hide_no_near_copy(spark, size, percent):
+    """Every text has the same lines in it, so their signatures are the most common ones (made up)."""
+    pick, texts = random.Random(2), {}
+    lines = [prose(900 + i, 12) for i in range(4)]
+    for base in range(30):
+        parts = [prose(base, 60), lines[base % 4], prose(100 + base, 60), lines[(base + 1) % 4]]
+        for edits in (0, 0, 2, 3, 5):
+            words = " ".join(parts).split()
+            for _ in range(edits):
+                words[pick.randrange(len(words))] = f"w{pick.random()}"
+            texts[len(texts)] = " ".join(words)
+    found = {r[0]: (r[1], r[2]) for r in near_copies(documents(spark, texts), size, percent).collect()}
+    assert found == by_brute_force(texts, size, percent)
+
+
 def test_near_copies_of_odd_rows(spark):
     found = near_copies(odd_documents(spark)).collect()
     assert len(found) == 11
