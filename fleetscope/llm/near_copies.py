@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,24 +272,31 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     chosen = stored(sketched.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
     links = chosen.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
+    known = chosen.select("node", "n_shingles", "sketch")
     hubs = HUBS
     while not groups.isEmpty():
         placed = groups.withColumn("_place", F.row_number().over(by_signature.orderBy(F.desc("weight"), "node")))
-        first = placed.where(F.col("_place") <= hubs).select("signature", F.col("node").alias("a"), F.col("component").alias("_own"), F.col("_place").alias("_hub"))
-        pairs = placed.join(first, "signature").where("_place > _hub and component <> _own")
-        new = stored(_linked(docs, pairs.select("a", F.col("node").alias("b")).distinct(), chosen, size, percent), "similar-sets")
+        others = placed.withColumnsRenamed({"node": "b", "component": "_other", "n_shingles": "n_b", "sketch": "p_b"})
+        first = placed.where(F.col("_place") <= hubs).drop("weight")
+        first = first.withColumnsRenamed({"node": "a", "component": "_own", "_place": "_hub", "n_shingles": "n_a", "sketch": "p_a"})
+        pairs = others.join(first, "signature").where("_place > _hub and _other <> _own")
+        if hubs == HUBS:
+            # All groups are here still: their pairs are few for each node, but a sketch in every row would be much.
+            pairs = pairs.select("a", "b").distinct().join(known.toDF("a", "n_a", "p_a"), "a").join(known.toDF("b", "n_b", "p_b"), "b")
+        near = pairs.where(_may_be_similar(percent)).select("a", "n_a", "b", "n_b").distinct()
+        new = stored(_linked(docs, stored(near, "near-sets"), chosen, size, percent), "similar-sets")
         if not new.isEmpty():
             links = links.union(new)
             components = stored(connected_components(links), "set-components")
         left = placed.where(F.col("_place") > hubs).select("signature", "node", "weight")
         left = left.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        groups = stored(
+        left = (
             left.withColumn("_least", F.min("component").over(by_signature))
             .withColumn("_most", F.max("component").over(by_signature))
             .where("_least < _most")
-            .select("signature", "node", "weight", "component"),
-            "signature-groups",
+            .select("signature", "node", "weight", "component")
         )
+        groups = stored(left.join(known, "node"), "signature-groups")
         hubs *= 4
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -297,22 +304,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     return described.join(found, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose sets are similar.
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sets could be similar, by their sizes and the bits in which their sketches differ."""
+    differing = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(SKETCH_BITS // 64))
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
-    Sizes and sketches bound the number of differences from below. All shingles are
-    compared only for the pairs that pass, and built only for the documents in those.
-    """
-    known = chosen.select("node", "n_shingles", "sketch")
-    differing = F.aggregate(F.zip_with("p_a", "p_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    near = stored(
-        pairs.join(known.toDF("a", "n_a", "p_a"), "a")
-        .join(known.toDF("b", "n_b", "p_b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-        .select("a", "n_a", "b", "n_b"),
-        "near-sets",
-    )
+
+def _linked(docs: DataFrame, near: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs of ``near`` whose sets are similar. Shingles are built only for the documents in them."""
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = stored(_sets_of(docs, chosen.join(ends, "node", "left_semi"), size).dropDuplicates(["node"]), "compared-shingles")
     common = F.size(F.array_intersect("s_a", "s_b"))
