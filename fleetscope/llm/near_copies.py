@@ -244,8 +244,7 @@ def _sets_of(docs: DataFrame, chosen: DataFrame, size: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
                 yield pa.record_batch([pa.array(set_hashes(hashes, bounds)), lists], names=["node", "shingles"])
 
-    ids = chosen.select(F.col("doc_id").alias("_id")).distinct()
-    texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
+    texts = docs.join(chosen.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select("text")
     return texts.mapInArrow(collect, "node long, shingles array<long>").join(chosen.select("node"), "node", "left_semi")
 
 
@@ -314,7 +313,9 @@ def _may_be_similar(percent: int) -> Column:
 def _linked(docs: DataFrame, near: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs of ``near`` whose sets are similar. Shingles are built only for the documents in them."""
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_sets_of(docs, chosen.join(ends, "node", "left_semi"), size).dropDuplicates(["node"]), "compared-shingles")
+    # Stored, so that Spark knows their size: while they are few it need not shuffle the texts to find theirs.
+    owners = stored(chosen.join(ends, "node", "left_semi").select("doc_id", "node"), "compared-documents")
+    sets = stored(_sets_of(docs, owners, size).dropDuplicates(["node"]), "compared-shingles")
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (
         near.join(sets.toDF("a", "s_a"), "a")
