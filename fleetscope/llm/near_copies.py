@@ -67,16 +67,23 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << int(HASH_BITS)) - 1), bounds
 
 
-def sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """SKETCH_BITS bits for each set: whether an odd number of its shingles falls into each class.
+def sketches(hashes: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> pa.ListArray:
+    """``bits`` bits (a power of two) for each set: whether an odd number of its shingles falls into each class.
 
     Every difference between two sets changes one bit at most, so the bits in which two
     sketches differ are never more than the differences.
     """
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    classes = (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    counts = np.bincount(text * SKETCH_BITS + classes, minlength=(len(bounds) - 1) * SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    text = np.repeat(np.arange(len(bits)), np.diff(bounds))
+    ends = np.append(0, np.cumsum(bits))
+    classes = (hashes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(ends[text] + classes, minlength=ends[-1])
+    words = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array((ends // 64).astype(np.int32)), pa.array(words))
+
+
+def wide_bits(sizes: np.ndarray) -> np.ndarray:
+    """Two to four bits for every shingle: enough to tell most sets that are not similar."""
+    return np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
 
 
 def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -155,16 +162,16 @@ class Bands:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty) and ``sketch`` of every row."""
+    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``sketch`` and ``wide_sketch`` of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch, "text"):
                 hashes, bounds = shingle_sets(texts, size)
                 sizes = np.diff(bounds)
-                bits = pa.FixedSizeListArray.from_arrays(pa.array(sketches(hashes, bounds)), SKETCH_BITS // 64)
+                bits = [sketches(hashes, bounds, b) for b in (np.full(len(sizes), SKETCH_BITS), wide_bits(sizes))]
                 columns = [pa.array(sizes.astype(np.int64)), pa.array(set_hashes(hashes, bounds), mask=sizes == 0)]
-                yield pa.record_batch([rows.column(0), *columns, bits.cast(pa.list_(pa.int64()))], names=[f.name for f in returned])
+                yield pa.record_batch([rows.column(0), *columns, *bits], names=[f.name for f in returned])
 
     returned = T.StructType(
         [
@@ -172,6 +179,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             T.StructField("n_shingles", T.LongType()),
             T.StructField("node", T.LongType()),
             T.StructField("sketch", T.ArrayType(T.LongType())),
+            T.StructField("wide_sketch", T.ArrayType(T.LongType())),
         ]
     )
     return docs.select("doc_id", "text").mapInArrow(describe, returned)
@@ -267,7 +275,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     many = nodes.where(F.col("copies") > described.count() // MANY_COPIES + 1).where("first_id is not null")
     copied = {row.node: row.first_id for row in many.select("node", "first_id").collect()}
     groups = stored(_signature_groups(_signatures(docs, copied, size, percent)).withColumn("component", F.col("node")), "signature-groups")
-    sketched = described.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch")
+    sketched = described.join(nodes.select("_row"), "_row", "left_semi").select("node", "doc_id", "n_shingles", "sketch", "wide_sketch")
     chosen = stored(sketched.join(groups.select("node").distinct(), "node", "left_semi"), "compared-sets")
     links = chosen.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components = links.toDF("node", "component")
@@ -307,11 +315,31 @@ def _may_be_similar(percent: int) -> Column:
     """Whether two sets could be similar, by their sizes and the bits in which their sketches differ."""
     differing = sum(F.bit_count(F.col("p_a")[i].bitwiseXOR(F.col("p_b")[i])) for i in range(SKETCH_BITS // 64))
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & ((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    return sizes & _few_enough(differing, percent)
+
+
+def _few_enough(differing: Column, percent: int) -> Column:
+    """Whether similar sets of ``n_a`` and ``n_b`` shingles can have so many differences."""
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
+def _wide_difference() -> Column:
+    """The bits in which the sketches ``w_a`` and ``w_b`` differ, the longer one folded to the length of the other."""
+    length = F.least(F.size("w_a"), F.size("w_b"))
+
+    def folded(name: str, i: Column) -> Column:
+        at = F.sequence(i, F.size(name) - 1, length)
+        return F.aggregate(at, F.lit(0).cast("long"), lambda bits, j: bits.bitwiseXOR(F.col(name)[j]))
+
+    words = F.sequence(F.lit(0), length - 1)
+    return F.aggregate(words, F.lit(0), lambda n, i: n + F.bit_count(folded("w_a", i).bitwiseXOR(folded("w_b", i))))
 
 
 def _linked(docs: DataFrame, near: DataFrame, chosen: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs of ``near`` whose sets are similar. Shingles are built only for the documents in them."""
+    """Those pairs of ``near`` whose sets are similar. Shingles are built only where wide sketches leave it open."""
+    wide = chosen.select("node", "wide_sketch")
+    open_pairs = near.join(wide.toDF("a", "w_a"), "a").join(wide.toDF("b", "w_b"), "b").where(_few_enough(_wide_difference(), percent))
+    near = stored(open_pairs.select(*near.columns), "nearer-sets")
     ends = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # Stored, so that Spark knows their size: while they are few it need not shuffle the texts to find theirs.
     owners = stored(chosen.join(ends, "node", "left_semi").select("doc_id", "node"), "compared-documents")
