@@ -75,10 +75,10 @@ def sketches(hashes: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> pa.Lis
     """
     text = np.repeat(np.arange(len(bits)), np.diff(bounds))
     ends = np.append(0, np.cumsum(bits))
-    classes = (hashes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
-    counts = np.bincount(ends[text] + classes, minlength=ends[-1])
-    words = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array((ends // 64).astype(np.int32)), pa.array(words))
+    at = ends[text] + (hashes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.zeros(ends[-1] // 8, dtype=np.uint8)
+    np.bitwise_xor.at(odd, at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return pa.ListArray.from_arrays(pa.array((ends // 64).astype(np.int32)), pa.array(odd.view(np.int64)))
 
 
 def wide_bits(sizes: np.ndarray) -> np.ndarray:
