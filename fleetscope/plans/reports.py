@@ -2,10 +2,10 @@
 
 A single report is one aggregate over the selected samples: the statistics
 and the distinct count of fast vehicles share one scan. Many requests are
-answered in one scan: samples meet the (bounded, broadcast) request table in an
-equi-join on event-time buckets, the exact selection is tested on candidate
-pairs only, and one partial aggregate per request follows; samples are never
-shuffled.
+answered in one scan: samples meet the request table in an equi-join on
+event-time buckets, the exact selection is tested on candidate pairs only, and
+one partial aggregate per request follows. Samples are shuffled only where the
+requests are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from .. import schema
 from ..functions import statistics_columns
-from ..functions.predicates import ts_literal
 from ..operators.metrics import report_summary
 from ..operators.selection import samples_above_threshold, select_samples
 from ..params import BoundingBox, TimeSpan, check_measure, check_threshold
@@ -58,125 +57,44 @@ def speed_report(
     return SpeedReport(summary=summary, listing=listing)
 
 
-@dataclass(frozen=True)
-class ReportRequest:
-    request_id: int
-    vehicle_type: str | None
-    start_us: int | None
-    end_us: int | None
-    box: tuple | None
-    measure: str
-    threshold: float
-
-
-def _to_request(row) -> ReportRequest:
-    measure = row["measure"]
-    if measure not in schema.MEASURES:
-        raise ValueError(f"request {row['request_id']}: unknown measure {measure!r}")
-    start, end = row["start_time"], row["end_time"]
-    bounds = (row["south"], row["west"], row["north"], row["east"])
-    return ReportRequest(
-        request_id=int(row["request_id"]),
-        vehicle_type=row["vehicle_type"],
-        start_us=start if end is not None else None,
-        end_us=end if start is not None else None,
-        box=tuple(float(b) for b in bounds) if all(b is not None for b in bounds) else None,
-        measure=measure,
-        threshold=check_threshold(float(row["threshold"])),
-    )
-
-
-def _sql_string(value: str | None) -> str:
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_long(value: int | None) -> str:
-    return "CAST(NULL AS BIGINT)" if value is None else f"{int(value)}L"
-
-
-def _sql_double(value: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def request_condition(req: ReportRequest) -> Column:
-    """The request's selection as one predicate (TRUE when it selects everything)."""
-    cond = F.lit(True)
-    if req.vehicle_type is not None:
-        cond = cond & (F.col("type") == F.lit(req.vehicle_type))
-    if req.start_us is not None:
-        cond = cond & (F.col("timestamp") >= ts_literal(req.start_us)) & (F.col("timestamp") <= ts_literal(req.end_us))
-    if req.box is not None:
-        s, w, n, e = req.box
-        cond = (
-            cond
-            & (F.col("latitude") >= F.lit(s))
-            & (F.col("latitude") <= F.lit(n))
-            & (F.col("longitude") >= F.lit(w))
-            & (F.col("longitude") <= F.lit(e))
-        )
-    return cond
-
-
-# Request tables are parameter tables; larger ones are refused.
-MAX_REQUESTS = 10_000
-
-
-def load_requests(requests: DataFrame, max_requests: int = MAX_REQUESTS) -> list[ReportRequest]:
-    """The request rows, checked to be a bounded parameter table."""
-    # Times leave Spark as numbers, so the clock zone of this machine can't shift them.
-    micros = {c: F.unix_micros(c) for c in ("start_time", "end_time")}
-    rows = requests.withColumns(micros).limit(max_requests + 1).collect()
-    if len(rows) > max_requests:
-        raise ValueError(f"more than {max_requests} report requests; split the batch")
-    return [_to_request(r) for r in rows]
-
-
 # Requests are matched to samples through hour buckets of event time.
 BUCKET_SECONDS = 3600
-# Key of the bucket that matches every sample, for requests without a time span.
+# Buckets for requests without a time span: such a request is in all of them, a sample in one.
+# They spread the samples over tasks where the join shuffles.
 ANY_TIME = -(2**62)
-# Request rows (one per request and bucket) broadcast to every executor at most;
-# a larger bucket table is joined by a shuffle on the bucket instead.
-BROADCAST_REQUEST_BUCKETS = 200_000
-
+ANY_TIME_BUCKETS = 64
 
-_REQUEST_COLUMNS = "request_id, vehicle_type, start_us, end_us, south, west, north, east, measure_no, threshold"
 
+def selections(requests: DataFrame) -> DataFrame:
+    """The request rows with half spans and half boxes left out, and the measure as its number.
 
-def _inline_table(spark, rows: list[str], columns: str) -> DataFrame:
-    """A small parameter table as an inline VALUES relation (planned in the JVM, no Python workers)."""
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t({columns})")
-
-
-def _request_table(spark, reqs: list[ReportRequest]) -> DataFrame:
-    rows = []
-    for r in reqs:
-        s, w, n, e = r.box if r.box is not None else (None, None, None, None)
-        values = [
-            _sql_long(r.request_id),
-            _sql_string(r.vehicle_type),
-            _sql_long(r.start_us),
-            _sql_long(r.end_us),
-            *[_sql_double(b) for b in (s, w, n, e)],
-            str(schema.MEASURES.index(r.measure)),
-            _sql_double(r.threshold),
-        ]
-        rows.append(f"({', '.join(values)})")
-    return _inline_table(spark, rows, _REQUEST_COLUMNS)
+    An unknown measure fails the job that reads it.
+    """
+    spanned = F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    bounds = ("south", "west", "north", "east")
+    boxed = F.greatest(*[F.col(b).isNull() for b in bounds])
+    known = F.array(*[F.lit(m) for m in schema.MEASURES])
+    number = F.coalesce(F.array_position(known, F.col("measure")), F.lit(0)).cast("int")
+    unknown = F.concat(F.lit("unknown measure: "), F.coalesce("measure", F.lit("none given")))
+    return requests.select(
+        F.col("request_id").cast("long").alias("request_id"),
+        "vehicle_type",
+        F.when(spanned, F.unix_micros("start_time")).alias("start_us"),
+        F.when(spanned, F.unix_micros("end_time")).alias("end_us"),
+        *[F.when(~boxed, F.col(b)).alias(b) for b in bounds],
+        F.when(number == 0, F.raise_error(unknown).cast("int")).otherwise(number).alias("measure_no"),
+        F.col("threshold").cast("double").alias("threshold"),
+    )
 
 
 def _request_buckets(requests: DataFrame) -> DataFrame:
-    """One row per request and event-time bucket its span overlaps; spanless requests get ANY_TIME.
-
-    A reversed span overlaps no bucket.
-    """
+    """One row per request and bucket it is in. A reversed span is in none."""
     width = BUCKET_SECONDS * 1_000_000
     first = F.floor(F.col("start_us") / F.lit(width))
     last = F.floor(F.col("end_us") / F.lit(width))
+    any_time = F.sequence(F.lit(ANY_TIME).cast("long"), F.lit(ANY_TIME + ANY_TIME_BUCKETS - 1).cast("long"))
     buckets = (
-        F.when(F.col("start_us").isNull(), F.array(F.lit(ANY_TIME).cast("long")))
+        F.when(F.col("start_us").isNull(), any_time)
         .when(F.col("start_us") > F.col("end_us"), F.array().cast("array<bigint>"))
         .otherwise(F.sequence(first, last))
     )
@@ -201,56 +119,35 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(
         F.col("r.request_id").alias("request_id"),
         F.col("p.id").alias("id"),
-        F.element_at(F.col("p.measures"), F.col("r.measure_no") + 1).alias("value"),
+        F.element_at(F.col("p.measures"), F.col("r.measure_no")).alias("value"),
         F.col("r.threshold").alias("threshold"),
     )
 
 
-def matched_requests(
-    positions: DataFrame, reqs: list[ReportRequest], broadcast_limit: int = BROADCAST_REQUEST_BUCKETS
-) -> DataFrame:
-    """(request_id, id, value, threshold) for every request selecting a row.
-
-    A range join planned as an equi-join: each request carries the hour
-    buckets of event time its span overlaps, each sample its own hour bucket,
-    and the exact selection is tested only on pairs sharing a bucket.
-    Requests without a span match a wildcard bucket.
+def matched_requests(positions: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, id, value, threshold) for every request of ``selections`` and every sample it selects.
 
-    While the request buckets number at most ``broadcast_limit`` (counted
-    first), they are broadcast together with the wildcard rows and every
-    sample is emitted twice into one broadcast join (its hour and the
-    wildcard), one scan of the positions. Beyond it, the spanless requests
-    (at most ``MAX_REQUESTS`` rows) are still broadcast, and the spanned
-    buckets are joined by a shuffle on the bucket, where adaptive execution
-    splits an hour holding many samples. Both plans give the same pairs.
+    Samples and requests meet in an equi-join on event-time buckets, and the exact
+    selection is tested only on pairs sharing a bucket. Spark broadcasts the requests
+    while they are small and shuffles both sides beyond that. Samples enter the buckets
+    for any time only if some request has no span.
     """
-    spark = positions.sparkSession
-    buckets = _request_buckets(_request_table(spark, reqs))
-    n_spanned = buckets.where(F.col("bucket") != F.lit(ANY_TIME)).count()
     micros = F.unix_micros(F.col("timestamp"))
-    hour = F.floor(micros / F.lit(BUCKET_SECONDS * 1_000_000))
-    columns = [
+    buckets = [F.floor(micros / F.lit(BUCKET_SECONDS * 1_000_000))]
+    if not requests.where("start_us is null").isEmpty():
+        spread = F.pmod(F.xxhash64("id", "timestamp", "latitude", "longitude"), F.lit(ANY_TIME_BUCKETS))
+        buckets.append(F.lit(ANY_TIME).cast("long") + spread)
+    p = positions.select(
         "id",
         "type",
         "latitude",
         "longitude",
         micros.alias("ts_us"),
         F.array(*[F.col(m) for m in schema.MEASURES]).alias("measures"),
-    ]
-    if n_spanned <= broadcast_limit:
-        p = positions.select(*columns, F.explode(F.array(hour, F.lit(ANY_TIME).cast("long"))).alias("bucket")).alias("p")
-        r = F.broadcast(buckets).alias("r")
-        return _pairs(p.join(r, (F.col("p.bucket") == F.col("r.bucket")) & _selected(), "inner"))
-    p = positions.select(*columns, hour.alias("bucket")).alias("p")
-    spanless = F.broadcast(buckets.where(F.col("bucket") == F.lit(ANY_TIME))).alias("r")
-    spanned = buckets.where(F.col("bucket") != F.lit(ANY_TIME)).alias("r")
-    any_time = _pairs(p.join(spanless, _selected(), "inner"))
-    in_span = _pairs(p.join(spanned, (F.col("p.bucket") == F.col("r.bucket")) & _selected(), "inner"))
-    return any_time.unionByName(in_span)
-
-
-def _request_ids(spark, reqs: list[ReportRequest]) -> DataFrame:
-    return _inline_table(spark, [f"({_sql_long(r.request_id)})" for r in reqs], "request_id")
+        F.explode(F.array(*buckets)).alias("bucket"),
+    ).alias("p")
+    r = _request_buckets(requests).alias("r")
+    return _pairs(p.join(r, (F.col("p.bucket") == F.col("r.bucket")) & _selected()))
 
 
 def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -258,18 +155,12 @@ def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:
 
     Requests with nothing selected still get a row (NULL statistics, 0 vehicles).
     """
-    reqs = load_requests(requests)
-    spark = positions.sparkSession
-    if not reqs:
-        return spark.createDataFrame(
-            [], "request_id bigint, mean_value double, max_value double, min_value double, stddev_value double, n_vehicles bigint"
-        )
-    pairs = matched_requests(positions, reqs)
-    per_request = pairs.groupBy("request_id").agg(
+    requests = selections(requests)
+    per_request = matched_requests(positions, requests).groupBy("request_id").agg(
         *statistics_columns(F.col("value")),
         F.count_distinct(F.when(F.col("value") > F.col("threshold"), F.struct(F.col("id")))).alias("n_vehicles"),
     )
-    return per_request.join(F.broadcast(_request_ids(spark, reqs)), "request_id", "right").select(
+    return requests.select("request_id").join(per_request, "request_id", "left").select(
         "request_id",
         "mean_value",
         "max_value",
@@ -281,15 +172,11 @@ def batch_speed_reports(positions: DataFrame, requests: DataFrame) -> DataFrame:
 
 def request_selection_sizes(positions: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: selected samples and distinct non-NULL vehicles (zeros when empty)."""
-    reqs = load_requests(requests)
-    spark = positions.sparkSession
-    if not reqs:
-        return spark.createDataFrame([], "request_id bigint, n_samples bigint, n_vehicles bigint")
-    pairs = matched_requests(positions, reqs)
-    per_request = pairs.groupBy("request_id").agg(
+    requests = selections(requests)
+    per_request = matched_requests(positions, requests).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_samples"), F.count_distinct("id").alias("n_vehicles")
     )
-    return per_request.join(F.broadcast(_request_ids(spark, reqs)), "request_id", "right").select(
+    return requests.select("request_id").join(per_request, "request_id", "left").select(
         "request_id",
         F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
         F.coalesce("n_vehicles", F.lit(0)).cast("long").alias("n_vehicles"),

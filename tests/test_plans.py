@@ -53,7 +53,7 @@ def test_batch_reports_have_no_python_and_no_pairing_join(spark):
     plan = plan_of(jp.batch_speed_reports(spark, sf()))
     assert "EvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert scans(plan) == 1
+    assert len(re.findall(r"^Location: .*/positions\.parquet", plan, flags=re.M)) == 1
 
 
 def test_zone_join_is_an_equi_join_on_cells(spark):

@@ -1,10 +1,11 @@
-"""Matching report requests to samples: both join plans against a brute-force filter."""
+"""Matching report requests to samples: broadcast and shuffled joins against a filter per request."""
 
 from __future__ import annotations
 
 import functools
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import schema
@@ -14,57 +15,69 @@ from .compare import assert_same_bag, rows_of
 from .conftest import tables_root
 
 
-def _inputs(spark):
-    folder = os.path.join(tables_root(), "sf0.001")
-    positions = spark.read.schema(schema.CLEANED_SCHEMA).parquet(os.path.join(folder, "positions.parquet"))
-    reqs = reports.load_requests(spark.read.parquet(os.path.join(folder, "report_requests.parquet")))
-    return positions, reqs
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_plan(spark, request):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if request.param == "shuffled":
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def _brute_force(positions, reqs):
-    parts = [
-        positions.where(reports.request_condition(r)).select(
-            F.lit(r.request_id).cast("long").alias("request_id"),
-            "id",
-            F.col(r.measure).alias("value"),
-            F.lit(r.threshold).cast("double").alias("threshold"),
-        )
-        for r in reqs
-    ]
+def _table(spark, name, declared):
+    return spark.read.schema(declared).parquet(os.path.join(tables_root(), "sf0.001", f"{name}.parquet"))
+
+
+def _filter_per_request(positions, requests):
+    parts = []
+    for r in requests.collect():
+        rows = positions
+        if r.vehicle_type is not None:
+            rows = rows.where(F.col("type") == F.lit(r.vehicle_type))
+        if r.start_us is not None:
+            rows = rows.where(F.unix_micros("timestamp").between(r.start_us, r.end_us))
+        if r.south is not None:
+            rows = rows.where(F.col("latitude").between(r.south, r.north) & F.col("longitude").between(r.west, r.east))
+        value = F.col(schema.MEASURES[r.measure_no - 1]).alias("value")
+        parts.append(rows.select(F.lit(r.request_id).cast("long").alias("request_id"), "id", value, F.lit(r.threshold).alias("threshold")))
     return functools.reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def test_broadcast_and_shuffled_matching_agree_with_brute_force(spark):
-    positions, reqs = _inputs(spark)
-    assert any(r.start_us is None for r in reqs) and any(r.start_us is not None for r in reqs)
-    expected = rows_of(_brute_force(positions, reqs))
-    broadcast = rows_of(reports.matched_requests(positions, reqs))
-    shuffled = rows_of(reports.matched_requests(positions, reqs, broadcast_limit=0))
-    assert_same_bag(broadcast, expected)
-    assert_same_bag(shuffled, expected)
-
-
-def test_shuffled_plan_joins_on_the_bucket(spark):
-    positions, reqs = _inputs(spark)
-    plan = reports.matched_requests(positions, reqs, broadcast_limit=0)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
-    assert "BroadcastNestedLoopJoin" in plan
-
-
-def test_odd_requests_survive_the_inline_table(spark):
-    # Made-up requests: a type holding a quote and a backslash, a reversed
-    # span, a box only, and a plain type.
-    positions, _ = _inputs(spark)
-    start = positions.agg(F.unix_micros(F.min("timestamp"))).first()[0]
-    hour = 3_600_000_000
-    reqs = [
-        reports.ReportRequest(1, "car's \\ odd", start, start + hour, None, "speed_kmh", 50.0),
-        reports.ReportRequest(2, None, start + hour, start, None, "speed_kmh", 50.0),
-        reports.ReportRequest(3, None, None, None, (39.70, -105.02, 39.76, -104.94), "acceleration", 0.5),
-        reports.ReportRequest(4, "car", start, start + 2 * hour, None, "speed_kmh", 10.0),
-    ]
-    table = reports._request_table(spark, reqs).collect()
-    assert table[0]["vehicle_type"] == "car's \\ odd"
-    expected = rows_of(_brute_force(positions, reqs))
-    assert_same_bag(rows_of(reports.matched_requests(positions, reqs)), expected)
-    assert_same_bag(rows_of(reports.matched_requests(positions, reqs, broadcast_limit=0)), expected)
+def test_matches_equal_a_filter_per_request(spark, join_plan):
+    positions = _table(spark, "positions", schema.CLEANED_SCHEMA)
+    start = positions.agg(F.min("timestamp")).first()[0]
+    # Made-up requests: a type holding a quote, a reversed span, half a span, and half a box.
+    odd = spark.sql(
+        """select * from values
+        (9001L, "car's", 0, 1, null, null), (9002L, null, 1, 0, null, null),
+        (9003L, 'car', 0, null, 39.7D, null), (9004L, 'car', 0, 2, null, 39.7D)
+        as t(request_id, vehicle_type, first, last, south, north)"""
+    ).select(
+        "request_id",
+        "vehicle_type",
+        (F.lit(start) + F.make_dt_interval(hours=F.col("first"))).alias("start_time"),
+        (F.lit(start) + F.make_dt_interval(hours=F.col("last"))).alias("end_time"),
+        "south",
+        "north",
+        F.lit("speed_kmh").alias("measure"),
+        F.lit(50.0).alias("threshold"),
+    )
+    given = _table(spark, "report_requests", schema.REPORT_REQUESTS_SCHEMA)
+    requests = reports.selections(given.unionByName(odd, allowMissingColumns=True))
+    matched = reports.matched_requests(positions, requests)
+    assert "NestedLoop" not in matched._jdf.queryExecution().executedPlan().toString()
+    assert_same_bag(rows_of(matched), rows_of(_filter_per_request(positions, requests)))
+
+
+def test_twenty_thousand_requests(spark):
+    positions = _table(spark, "positions", schema.CLEANED_SCHEMA)
+    one = _table(spark, "report_requests", schema.REPORT_REQUESTS_SCHEMA).where("start_time is not null").limit(1)
+    many = one.drop("request_id").crossJoin(spark.range(20_000).toDF("request_id"))
+    found = reports.request_selection_sizes(positions, many)
+    assert found.agg(F.count("*"), F.count_distinct("n_samples")).first()[:] == (20_000, 1)
+
+
+def test_an_unknown_measure_fails(spark):
+    requests = _table(spark, "report_requests", schema.REPORT_REQUESTS_SCHEMA).withColumn("measure", F.lit("height"))
+    with pytest.raises(Exception, match="unknown measure: height"):
+        reports.selections(requests).collect()

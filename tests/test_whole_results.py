@@ -17,7 +17,7 @@ from fleetscope.jobs import cleaning as jc
 from fleetscope.jobs import positions as jp
 from fleetscope.operators import quality
 from fleetscope.operators.cleaning import keep_well_sampled
-from fleetscope.plans.reports import load_requests
+from fleetscope.plans.reports import selections
 from fleetscope.sources import files
 from fleetscope.streaming import queries as sq
 from fleetscope.streaming.sinks import table_stream, wait
@@ -45,11 +45,11 @@ def test_streams_take_files_in_reverse_time_order(spark, sf001, scratch_dir, fil
 
 def test_request_times_ignore_the_local_clock(spark, sf001, monkeypatch):
     requests = spark.read.parquet(f"{sf001}/report_requests.parquet")
-    expected = load_requests(requests)
+    expected = selections(requests).collect()
     monkeypatch.setenv("TZ", "America/Denver")
     time.tzset()
     try:
-        assert load_requests(requests) == expected
+        assert selections(requests).collect() == expected
     finally:
         monkeypatch.undo()
         time.tzset()
