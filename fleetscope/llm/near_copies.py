@@ -7,9 +7,10 @@ and that one is split into three parts. Any two of the parts make a signature, a
 the three pairs must be free of differences: so similar sets share a signature.
 
 There are some partitions more than that needs, so similar sets share signatures in several.
-Each set leaves out its smallest and most common signatures, from as many partitions as it can spare: the
-rarest signature that two similar sets share is never among them. Lines and passages that many
-texts have in common then no longer bring those texts together.
+Each set leaves out its smallest and most common signatures, from as many partitions as it can spare.
+A set with small signatures in more partitions than that leaves out none but small ones, as similar
+sets may have left out all of theirs. The rarest signature that two similar sets share is then never
+left out. Lines and passages that many texts have in common no longer bring those texts together.
 
 Equal sets are one node from the start. Within a group of nodes that share a signature,
 the first few are compared with all others, round after round, until every node of the
@@ -116,6 +117,7 @@ class Bands:
     def signatures(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All signatures of some sets, the sets that they belong to, and how many partitions each can still spare.
 
+        That number is negative where a set can spare small signatures only.
         A set also signs in the band above if a similar set can lie there. Bands whose sets
         can't differ at all need no signature.
         """
@@ -155,7 +157,8 @@ class Bands:
         weak = np.bincount(of_partition[small.any(axis=1)], minlength=len(sets))
         spare = self.spare[bands]
         kept = ~small | (weak > spare)[of_partition][:, None]
-        left = np.where(weak > spare, spare, spare - weak)
+        # Otherwise it keeps all larger ones: a similar set may have left out every small one.
+        left = np.where(weak > spare, -spare, spare - weak)
         # Where partitions outnumber what a signature can tell, two could pass for one.
         left[self.partitions[bands] > 1 << PARTITION_BITS] = 0
         return found[kept], np.repeat(sets[of_partition], 3).reshape(-1, 3)[kept], np.repeat(left[of_partition], 3).reshape(-1, 3)[kept]
@@ -218,6 +221,7 @@ def _signature_groups(signed: DataFrame) -> DataFrame:
     Every node first leaves out its smallest and then its most common signatures, as far as it
     can spare their partitions. All nodes go by the same order, so of the signatures that two
     similar nodes share, which lie in more partitions than either can spare, the last one stays.
+    Where ``spare`` is negative, only small signatures are left out.
     """
     by_signature = Window.partitionBy("signature")
 
@@ -236,7 +240,7 @@ def _signature_groups(signed: DataFrame) -> DataFrame:
         .repartition("node")
         .withColumn("new", (F.row_number().over(Window.partitionBy("node", "band", "slot").orderBy(*in_order)) == 1).cast("int"))
         .withColumn("partitions", F.sum("new").over(Window.partitionBy("node", "band").orderBy(*in_order)))
-        .where("partitions > spare")
+        .where("partitions > abs(spare) or (spare < 0 and small = 0)")
         .withColumn("weight", F.count("*").over(Window.partitionBy("node")))
     )
     return shared(ranked.select("signature", "node", "weight"))

@@ -69,6 +69,18 @@ def test_passages_that_many_texts_share_hide_no_near_copy(spark, size, percent):
     assert found == by_brute_force(texts, size, percent)
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    """Pairs of made-up texts of 28 to 41 shingles, each with just enough in common and with nothing of other pairs."""
+    pick, texts = random.Random(3), {}
+    for pair in range(12_000):
+        shingles, cut = pick.choice([(30, 6), (35, 7), (40, 8), (41, 8)])
+        words = [f"{pair}w{i}" for i in range(shingles + 4)]
+        first = pick.randrange(cut + 1)
+        texts[2 * pair], texts[2 * pair + 1] = " ".join(words), " ".join(words[first : first + len(words) - cut])
+    found = near_copies(documents(spark, texts), 5, 80).where("component_id <> doc_id - doc_id % 2")
+    assert found.count() == 0
+
+
 def test_near_copies_of_odd_rows(spark):
     found = near_copies(odd_documents(spark)).collect()
     assert len(found) == 11
