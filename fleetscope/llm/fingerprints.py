@@ -14,37 +14,55 @@ documents' multisets of sentences, which gives ``likeness``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .tables import once
 
-# Six lanes of 10 bits in one number: 9 bits of count and one that takes the carry. A lane
-# reads a surplus of up to 255 sentences right, which only a sentence repeated more often exceeds.
-LANE_BITS, LANES, SHIFTS = 10, 6, 10
+# Two lanes of 31 bits in one number: 30 bits of count and one that takes the carry. A lane reads
+# a surplus of up to 536 million sentences right, more than a text in one row can have.
+LANE_BITS, LANES, NUMBERS = 31, 2, 60
 LOW_BITS = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
 LANE_MODULUS = 1 << (LANE_BITS - 1)
 LANE_MASK = LOW_BITS * (LANE_MODULUS - 1)
 WIDE_MASK = (1 << 62) - 1
 
-MASKS = [WIDE_MASK] * 3 + [LANE_MASK] * (2 * SHIFTS)
+MASKS = [WIDE_MASK] * 3 + [LANE_MASK] * NUMBERS
+
+# Sentences are first counted in runs, six narrow lanes to a number, which takes a third of the
+# additions. A run is as long as a narrow lane can count.
+NARROW_BITS, SHIFTS = 10, 10
+RUN = (1 << NARROW_BITS) - 1
+NARROW_LOW_BITS = sum(1 << (NARROW_BITS * lane) for lane in range(6))
 
 
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: (total + x.bitwiseAND(WIDE_MASK)).bitwiseAND(WIDE_MASK))
 
 
-def _bit_counts(hashes: Column) -> Column:
+def _bit_counts(sentences: Column, hashed: Callable[[Column], Column]) -> Column:
+    """For 60 bits, how many of the ``sentences`` have them set in their hash; two counts to a number."""
     shifts = F.array(*[F.lit(k) for k in range(SHIFTS)])
 
-    def add(counts: Column, h: Column) -> Column:
-        return F.zip_with(
-            counts,
-            shifts,
-            lambda count, k: (count + F.call_function("shiftright", h, k).bitwiseAND(LOW_BITS)).bitwiseAND(LANE_MASK),
+    def add(counts: Column, s: Column) -> Column:
+        return once(
+            hashed(s),
+            lambda h: F.zip_with(counts, shifts, lambda count, k: count + F.call_function("shiftright", h, k).bitwiseAND(NARROW_LOW_BITS)),
         )
 
-    return F.aggregate(hashes, F.array_repeat(F.lit(0).cast("long"), SHIFTS), add)
+    def widened(x: Column) -> Column:
+        """The six counts in ``x``, each with the one three lanes above it."""
+        pairs = [F.shiftright(x, NARROW_BITS * lane) for lane in range(3)]
+        return F.array(*[p.bitwiseAND(RUN) + F.shiftleft(p.bitwiseAND(RUN << (3 * NARROW_BITS)), LANE_BITS - 3 * NARROW_BITS) for p in pairs])
+
+    def add_run(total: Column, first: Column) -> Column:
+        run = F.aggregate(F.slice(sentences, first, RUN), F.array_repeat(F.lit(0).cast("long"), SHIFTS), add)
+        return F.zip_with(total, F.flatten(F.transform(run, widened)), lambda x, y: (x + y).bitwiseAND(LANE_MASK))
+
+    runs = F.sequence(F.lit(1), F.size(sentences), F.lit(RUN))
+    return F.aggregate(runs, F.array_repeat(F.lit(0).cast("long"), 3 * SHIFTS), add_run)
 
 
 def fingerprint(text: Column) -> Column:
@@ -65,8 +83,8 @@ def fingerprint(text: Column) -> Column:
         F.split(F.replace(text, F.lit(". "), F.lit("\n")), "\n"),
         lambda ss: F.concat(
             F.array(F.size(ss).cast("long")),
-            _bit_counts(F.transform(ss, lambda s: F.xxhash64(s))),
-            _bit_counts(F.transform(ss, lambda s: F.xxhash64(F.lit(1), s))),
+            _bit_counts(ss, lambda s: F.xxhash64(s)),
+            _bit_counts(ss, lambda s: F.xxhash64(F.lit(1), s)),
         ),
     )
     return F.concat(paragraphs, sentences)
@@ -98,7 +116,7 @@ def _directions(numbers: Column) -> Column:
     half = LANE_MODULUS // 2
     lanes = F.flatten(
         F.transform(
-            F.slice(numbers, 4, 2 * SHIFTS),
+            F.slice(numbers, 4, NUMBERS),
             lambda x: F.array(*[F.shiftright(x, LANE_BITS * i).bitwiseAND(LANE_MODULUS - 1) for i in range(LANES)]),
         )
     )

@@ -21,6 +21,19 @@ def test_paragraphs_can_be_moved_added_and_taken_away(spark):
     assert got[4] > 0.5 > got[5]
 
 
+def test_likeness_of_long_and_repetitive_texts(spark):
+    """Made-up texts: one line 1,000 and 900 times, and 60,000 sentences of which half are alike."""
+    own = [[f"{name} {i}" for i in range(30_000)] for name in ("both", "left", "right")]
+    rows = [
+        ("\n".join(["again"] * 1000 + own[1][:50]), "\n".join(["again"] * 900 + own[2][:50])),
+        ("\n".join(own[0] + own[1]), ". ".join(own[0] + own[2])),
+    ]
+    prints = spark.createDataFrame(rows, "a string, b string").select(fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    repeated, long = (r[0] for r in prints.select(likeness(F.col("a"), F.col("b"))).collect())
+    assert repeated > 0.95
+    assert 0.3 < long < 0.7
+
+
 def test_fingerprints_of_odd_rows(spark):
     prints = odd_documents(spark).select("doc_id", fingerprint(F.col("text")).alias("p")).collect()
     assert {tuple(r.p) for r in prints if r.doc_id in (1, 2)} == {tuple(prints[1].p)}
