@@ -116,12 +116,13 @@ def _rate(member: Column, steps: Sequence[Sequence[float]]) -> Column:
     )
 
 
-def fit_rates(cells: DataFrame, targets: Sequence[float], rounds: int = ROUNDS) -> list[list[float]]:
+def fit_rates(cells: DataFrame, targets: Sequence[float | None], rounds: int = ROUNDS) -> list[list[float]]:
     """Gradient steps whose rates bring the domains' expected tokens to the ``targets``' shares.
 
     ``cells`` has ``member`` (an array) and the ``tokens`` of all documents with that
     membership; as memberships come in hundredths, its size has a bound. Every round is one
     sum over it. A domain without a document can't be met; the others share its target.
+    A domain whose target is None keeps its natural share; the others divide the rest.
     """
     size = len(targets)
 
@@ -131,10 +132,11 @@ def fit_rates(cells: DataFrame, targets: Sequence[float], rounds: int = ROUNDS)
         return [x or 0.0 for x in row]
 
     natural = totals([])
-    wanted = [t if n > 0 else 0.0 for t, n in zip(targets, natural)]
-    if sum(wanted) <= 0:
+    named = sum(t for t, n in zip(targets, natural) if t and n > 0)
+    if named <= 0:
         return []
-    wanted = [t / sum(wanted) for t in wanted]
+    rest = sum(n for t, n in zip(targets, natural) if t is not None) / sum(natural)
+    wanted = [n / sum(natural) if t is None else rest * t / named if n > 0 else 0.0 for t, n in zip(targets, natural)]
     total = max(n / t for n, t in zip(natural, wanted) if t > 0)
     steps: list[list[float]] = []
     now = natural
@@ -158,7 +160,8 @@ def with_rates(
 
     Only the rates' proportions decide the shares, so with ``keep_all`` they are scaled
     until the smallest is 1 and every document stays. A rate's fraction becomes one more
-    copy for that share of the documents, chosen by a hash of id and text. With no
+    copy for that share of the documents, chosen by a hash of id and text. Domains that
+    ``targets`` does not name keep their natural share. With no
     labelled document every rate is 1. Columns of ``docs`` with these names are replaced.
     """
     model = learn_domains(labelled)
@@ -174,7 +177,7 @@ def with_rates(
     cells = stored(
         members.groupBy("_placed.member").agg(F.sum("_placed.tokens").cast("double").alias("tokens")), "mixing-cells"
     )
-    steps = fit_rates(cells, [targets.get(d, 0.0) for d in model.domains])
+    steps = fit_rates(cells, [targets.get(d) for d in model.domains])
     member = F.col("_placed.member")
     least = cells.agg(F.min(_rate(F.col("member"), steps))).first()[0] if keep_all else 1.0
     return (

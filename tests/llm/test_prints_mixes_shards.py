@@ -49,6 +49,16 @@ def test_mix_meets_the_targets(spark):
     assert mix(docs, {"de": 0.4, "en": 0.6}).columns == docs.columns
 
 
+def test_a_language_without_a_target_keeps_its_share(spark):
+    """A fifth of the made-up texts is in a language that no target names."""
+    rows = {i: " ".join(f"xx{(i + k) % 9}" for k in range(50)) if i % 5 == 0 else prose(i, 50, "de" if i % 5 == 1 else "en") for i in range(300)}
+    docs = documents(spark, rows).withColumn("lang", F.expr("CASE doc_id % 5 WHEN 0 THEN 'xx' WHEN 1 THEN 'de' ELSE 'en' END"))
+    mixed = mix(docs, {"de": 0.5, "en": 0.5}).groupBy("lang").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("ids")).collect()
+    found = {r.lang: r for r in mixed}
+    assert found["xx"].ids == 60
+    assert abs(found["xx"].n / sum(r.n for r in mixed) - 0.2) < 0.03
+
+
 def test_mix_of_odd_rows_keeps_them(spark):
     assert mix(odd_documents(spark), {"de": 1.0}).select("doc_id").distinct().count() == 8
     assert mix(no_documents(spark), {"de": 1.0}).count() == 0
