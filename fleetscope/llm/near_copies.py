@@ -165,7 +165,7 @@ class Bands:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``sketch`` and ``wide_sketch`` of every row."""
+    """``doc_id``, ``key``, ``n_shingles``, ``node`` (a hash of the set; null if empty), ``sketch`` and ``wide_sketch`` of every row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,18 +174,24 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 bits = [sketches(hashes, bounds, b) for b in (np.full(len(sizes), SKETCH_BITS), wide_bits(sizes))]
                 columns = [pa.array(sizes.astype(np.int64)), pa.array(set_hashes(hashes, bounds), mask=sizes == 0)]
-                yield pa.record_batch([rows.column(0), *columns, *bits], names=[f.name for f in returned])
+                yield pa.record_batch([rows.column(0), rows.column(1), *columns, *bits], names=[f.name for f in returned])
 
     returned = T.StructType(
         [
             docs.schema["doc_id"],
+            T.StructField("key", T.LongType()),
             T.StructField("n_shingles", T.LongType()),
             T.StructField("node", T.LongType()),
             T.StructField("sketch", T.ArrayType(T.LongType())),
             T.StructField("wide_sketch", T.ArrayType(T.LongType())),
         ]
     )
-    return docs.select("doc_id", "text").mapInArrow(describe, returned)
+    return docs.select("doc_id", _row_key().alias("key"), "text").mapInArrow(describe, returned)
+
+
+def _row_key() -> Column:
+    """Tells rows apart that have the same id but not the same text."""
+    return F.xxhash64("doc_id", "text")
 
 
 def _signatures(docs: DataFrame, copied: dict[int, object], size: int, percent: int) -> DataFrame:
@@ -268,11 +274,24 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     id is the smallest doc_id reachable by links. Null, empty and blank texts have no
     shingles and are linked with nothing. Rows that repeat a doc_id are judged one by one.
     """
+    return _judged(docs, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """What ``near_copies`` returns, with each row's ``key`` and the key of the row that ``stays`` of its component.
+
+    That is a row with the smallest doc_id, null being the largest.
+    """
     described = stored(_described(docs, size).withColumn("_row", F.monotonically_increasing_id()), "described-sets")
     nodes = (
         described.where("node is not null")
         .groupBy("node")
-        .agg(F.min("_row").alias("_row"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("_row").alias("_row"),
+            F.min("doc_id").alias("first_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"),
+            F.count("*").alias("copies"),
+        )
     )
     nodes = stored(nodes, "distinct-sets")
     by_signature = Window.partitionBy("signature")
@@ -310,9 +329,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         groups = stored(left.join(known, "node"), "signature-groups")
         hubs *= 4
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = named.join(ids, "component").select("node", "component_id")
-    return described.join(found, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("first")["key"].alias("stays"))
+    found = named.join(ids, "component").select("node", "component_id", "stays")
+    return described.join(found, "node", "left").select("doc_id", "key", "stays", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -358,10 +377,14 @@ def _linked(docs: DataFrame, near: DataFrame, chosen: DataFrame, size: int, perc
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near copies: of each component the document with the smallest doc_id stays."""
-    found = near_copies(docs, size, percent)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """``docs`` without near copies: of each component one row with the smallest doc_id stays."""
+    found = stored(_judged(docs, size, percent).where("stays is not null").select("key", "stays"), "judged-rows")
+    keyed = docs.withColumn("_key", _row_key())
+    copies = found.where("key <> stays").select(F.col("key").alias("_key")).distinct()
+    # Rows that agree in id and text have one key, so of these one is picked.
+    repeated = found.where("key = stays").groupBy(F.col("key").alias("_key")).count().where("count > 1").select("_key")
+    single = keyed.join(copies.union(repeated), "_key", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

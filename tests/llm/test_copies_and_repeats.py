@@ -94,6 +94,16 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9, 11, 12]
 
 
+def test_rows_that_share_an_id_are_removed_one_by_one(spark):
+    """Made-up rows with repeated and null ids."""
+    a, b, c, d = (prose(i, 80) for i in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, d), (None, d + " end"), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_copies(docs).collect()]
+    assert sorted(r for r in kept if r[0]) == sorted([(1, a), (2, b), (3, c), (4, ""), (4, "")])
+    assert len([r for r in kept if r[0] is None]) == 1
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (300, 200), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
