@@ -209,7 +209,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.record_batch(columns, names=[*rows.schema.names, "lang_pred", "score"])
 
     returned = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return kept.mapInArrow(label, returned)
+    # The model takes every byte beyond ASCII for a letter, also those of dashes and emoji.
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return kept.mapInArrow(label, returned).withColumns(
+        {"lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(lettered, F.col("score")).otherwise(0.0)}
+    )
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

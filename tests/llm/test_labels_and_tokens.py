@@ -44,6 +44,13 @@ def test_languages_of_odd_rows(spark):
     assert identify_languages(no_documents(spark), model).count() == 0
 
 
+def test_signs_are_no_letters(spark):
+    model = fit_language_model([prose(1, 200), prose(2, 200, "de")], ["en", "de"])
+    found = identify_languages(documents(spark, {1: "\u2013 5 \u20ac", 2: "\U0001f600", 3: "\u00e9t\u00e9"}), model).collect()
+    assert {r.doc_id: r.lang_pred == "und" for r in found} == {1: True, 2: True, 3: False}
+    assert all(r.score == 0 for r in found if r.doc_id < 3)
+
+
 def test_quality_of_held_out_documents(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "quality")
     found = document_quality(spark, sf01).where("held_out").join(truth, "doc_id")
