@@ -78,7 +78,8 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most, "right")) - 1)
-        last = min(last, first + (1 << SLICE_TEXT_BITS))
+        # One text less than the bits can number, as the end of the last text is numbered too.
+        last = min(last, first + (1 << SLICE_TEXT_BITS) - 1)
         own = bounds[first : last + 1]
         yield batch.slice(first, last - first), Texts(data[own[0] : own[-1]], own - own[0])
         first = last

@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetscope.llm import repeated_text
 from fleetscope.llm.components import connected_components
-from fleetscope.llm.near_copies import drop_near_copies, near_copies
+from fleetscope.llm.near_copies import drop_near_copies, near_copies, shingle_sets
+from fleetscope.llm.word_arrays import slices
 
 from .corpora import documents, no_documents, odd_documents, prose
 
@@ -104,6 +107,12 @@ def test_rows_that_share_an_id_are_removed_one_by_one(spark):
     assert len([r for r in kept if r[0] is None]) == 1
 
 
+def test_a_full_slice_of_short_texts_keeps_its_last_shingles():
+    batch = pa.record_batch([pa.array([f"word{i}" for i in range(1 << 14)])], names=["text"])
+    sizes = [n for _, texts in slices(batch, "text") for n in np.diff(shingle_sets(texts, 3)[1])]
+    assert sizes == [1] * (1 << 14)
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (300, 200), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
