@@ -22,12 +22,14 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 # What each byte counts as: itself, lower-cased if it is A to Z; 0 where words end.
+# A null character inside a word counts as 255, which no UTF-8 text holds.
 SPACES = bytes(range(9, 14)) + b" "
 
 
 def byte_table(separators: bytes = SPACES) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 255
     table[list(separators)] = 0
     return table
 
