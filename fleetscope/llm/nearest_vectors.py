@@ -158,7 +158,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, most: int = BEST) -> DataFra
     """
     # Stored with their numbers, so that a repeated task finds every vector in the same block.
     rows = stored(vectors.select(F.size("vector").alias("_width"), "vec_id", "vector", F.monotonically_increasing_id().alias("_row")), "search-vectors")
+    # Few enough to broadcast: n different lengths need half of n squared components.
     widths = rows.groupBy("_width").agg(F.ceil(F.count("*") * F.greatest("_width", F.lit(1)) / BLOCK_VALUES).alias("_blocks"))
+    widths = F.broadcast(widths)
     candidates = rows.join(widths, "_width").select(
         "_width", F.pmod(F.xxhash64("_row"), "_blocks").alias("_block"), F.lit(0).alias("_asks"), "vec_id", "vector", F.lit(0).cast("long").alias("_query")
     )
