@@ -10,13 +10,15 @@ same text or another. Suffix arrays find those strings, but one array can't hold
 3. The other pieces go to shards by anchor. Each shard builds a suffix array (Larsson and
    Sadakane's refinement of groups by ranks, doubling the length) and the common prefixes of
    its neighbours (Kasai's way, for all pieces side by side).
-4. An anchor with very many different pieces is spread over several shards. What these
-   leave open is merged by sorting the hashes of the remaining strings.
+4. An anchor with very many different pieces, such as a common line in different places, is
+   too much for one shard. Its pieces are divided again by longer anchors, which they share
+   only if more of them is equal. The longest anchors are the strings themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,17 @@ from .word_arrays import BASE, BASE_INVERSE, Texts, mix, powers, slices
 
 LENGTH = 400
 ANCHOR = 128
+LONGER_ANCHORS = (320, 384, LENGTH)
+# Strings in a piece at most. Only texts that repeat within a few hundred bytes have such pieces.
+PIECE_STRINGS = 1_024
 PLACE_BITS = np.uint64(30)
 SHARD_BYTES = 3_000_000
 # Different pieces of one anchor that a shard takes, a few megabytes at most.
 SHARD_PIECES = 4_000
 
 KEY = ["k1", "k2"]
+PIECE = [*KEY, "first", "last", "anchor", "content"]
+PIECE_SCHEMA = ", ".join(f"{name} long" for name in PIECE)
 
 
 class Rolling:
@@ -69,15 +76,26 @@ def find_pieces(texts: Texts, length: int = LENGTH, anchor: int = ANCHOR) -> dic
     place = (np.minimum(after[:count], before[wide - 1 : wide - 1 + count]) & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
     ends = np.repeat(texts.bounds[1:], np.diff(texts.bounds))[:count]
     inside = np.arange(count) + length <= ends
-    place = np.where(inside, place, -1)
-    first = np.flatnonzero(inside & (np.append(-2, place[:-1]) != place))
-    last = np.flatnonzero(inside & (np.append(place[1:], -2) != place))
+    # A piece goes on while the anchor says the same, be it in another place. The first place
+    # has a piece of its own, so an anchor with one piece occurs once.
+    anchors = parts[place]
+    opens = inside & np.append(True, (anchors[1:] != anchors[:-1]) | ~inside[:-1])
+    moves = np.append(np.flatnonzero(place[1:] != place[:-1]) + 1, count)
+    second = moves[np.searchsorted(moves, np.flatnonzero(opens), "right").clip(max=len(moves) - 1)]
+    opens[second[second < count]] |= inside[second[second < count]]
+    run = np.flatnonzero(opens)
+    sizes = np.diff(np.append(run, count))
+    sizes = np.minimum(sizes, ends[run] - length + 1 - run)
+    cuts = -(-sizes // PIECE_STRINGS)
+    nth = np.arange(int(cuts.sum())) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    first = np.repeat(run, cuts) + nth * PIECE_STRINGS
+    last = np.minimum(first + PIECE_STRINGS, np.repeat(run + sizes, cuts)) - 1
     text = np.searchsorted(texts.bounds, first, "right") - 1
     return {
         "text": text,
         "first": first - texts.bounds[text],
         "last": last - texts.bounds[text],
-        "anchor": parts[place[first]].view(np.int64),
+        "anchor": anchors[first].view(np.int64),
         "content": rolling.hashes(first, last + length).view(np.int64),
     }
 
@@ -174,14 +192,14 @@ def _all_pieces(keyed: DataFrame) -> DataFrame:
                 found = find_pieces(texts)
                 keys = [rows.column(i).take(pa.array(found["text"])) for i in (1, 2)]
                 values = [pa.array(found[k].astype(np.int64)) for k in ("first", "last", "anchor", "content")]
-                yield pa.record_batch([*keys, *values], names=[*KEY, "first", "last", "anchor", "content"])
+                yield pa.record_batch([*keys, *values], names=PIECE)
 
-    return keyed.select("text", *KEY).mapInArrow(split, "k1 long, k2 long, first long, last long, anchor long, content long")
+    return keyed.select("text", *KEY).mapInArrow(split, PIECE_SCHEMA)
 
 
 def _with_bytes(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` pieces with their bytes."""
-    lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "content", "shard", "split", "first", "last")).alias("pieces"))
+    lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "first", "last")).alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,42 +210,27 @@ def _with_bytes(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
             first, last = pieces.field("first").to_numpy(), pieces.field("last").to_numpy()
             cuts = [texts[t][a : b + LENGTH] for t, a, b in zip(owner.to_pylist(), first, last)]
             yield pa.record_batch(
-                [*[pieces.field(k) for k in ("anchor", "shard", "split", "first")], *[batch.column(k).take(owner) for k in (2, 3)], pa.array(cuts, pa.binary())],
-                names=["anchor", "shard", "split", "first", *KEY, "bytes"],
+                [pieces.field("anchor"), pieces.field("first"), *[batch.column(k).take(owner) for k in (2, 3)], pa.array(cuts, pa.binary())],
+                names=["anchor", "first", *KEY, "bytes"],
             )
 
-    return (
-        keyed.join(lists, KEY)
-        .select("text", "pieces", *KEY)
-        .mapInArrow(cut, "anchor long, shard long, split boolean, first long, k1 long, k2 long, bytes binary")
-    )
+    return keyed.join(lists, KEY).select("text", "pieces", *KEY).mapInArrow(cut, "anchor long, first long, k1 long, k2 long, bytes binary")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches of sorted pieces, and the hashes of strings still open in split shards."""
+    """Repeated stretches of pieces that are sorted by anchor."""
     waiting: list[pa.RecordBatch] = []
 
     def judged(rows: pa.Table) -> pa.RecordBatch:
-        pieces = rows.column("bytes").to_pylist()
-        piece, start, group = repeated_strings(pieces)
+        piece, start, group = repeated_strings(rows.column("bytes").to_pylist())
         again = np.bincount(group)[group] > 1
         opens = again & ~(np.append(False, again[:-1]) & np.append(False, piece[1:] == piece[:-1]))
         closes = again & ~(np.append(again[1:], False) & np.append(piece[1:] == piece[:-1], False))
-        _, one = np.unique(group, return_index=True)
-        one = one[rows.column("split").to_numpy()[piece[one]]]
-        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        at = np.cumsum([0, *map(len, pieces)])[piece[one]] + start[one]
-        hashes = Rolling(data).hashes(at, at + LENGTH).view(np.int64) if len(one) else np.zeros(0, np.int64)
-        owner = np.concatenate([piece[opens], piece[one]])
+        owner = piece[opens]
         first = rows.column("first").to_numpy()[owner]
         return pa.record_batch(
-            [
-                *[rows.column(k).take(pa.array(owner)).combine_chunks() for k in KEY],
-                pa.array(first + np.concatenate([start[opens], start[one]])),
-                pa.array(first + np.concatenate([start[closes], start[one]]) + LENGTH),
-                pa.concat_arrays([pa.nulls(int(opens.sum()), pa.int64()), pa.array(hashes)]),
-            ],
-            names=[*KEY, "start", "stop", "open"],
+            [*[rows.column(k).take(pa.array(owner)).combine_chunks() for k in KEY], pa.array(first + start[opens]), pa.array(first + start[closes] + LENGTH)],
+            names=[*KEY, "start", "stop"],
         )
 
     for batch in batches:
@@ -235,8 +238,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(b.nbytes for b in waiting) < SHARD_BYTES:
             continue
         rows = pa.Table.from_batches(waiting)
-        anchors, shards = rows.column("anchor").to_numpy(), rows.column("shard").to_numpy()
-        changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (shards[1:] != shards[:-1])) + 1
+        anchors = rows.column("anchor").to_numpy()
+        changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         sizes = np.cumsum([len(x) for x in rows.column("bytes").to_pylist()])
         done = 0
         for i, cut in enumerate(changes):
@@ -248,25 +251,61 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judged(pa.Table.from_batches(waiting))
 
 
-def repeated_stretches(keyed: DataFrame) -> DataFrame:
-    """``start`` and ``stop`` of repeated stretches of bytes, by the texts' keys. They may overlap."""
-    pieces = stored(_all_pieces(keyed), "text-pieces")
+def _divide(anchor: int):
+    """Pieces again, of the bytes of longer ones, by anchors of ``anchor`` bytes."""
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch, "bytes"):
+                found = find_pieces(texts, LENGTH, anchor)
+                owner = pa.array(found["text"])
+                base = texts.bounds[found["text"]]
+                data = texts.data.tobytes()
+                cuts = [data[a : b + LENGTH] for a, b in zip((base + found["first"]).tolist(), (base + found["last"]).tolist())]
+                first = rows.column("first").to_numpy()[found["text"]]
+                values = [pa.array(v.astype(np.int64)) for v in (first + found["first"], first + found["last"], found["anchor"], found["content"])]
+                yield pa.record_batch([*[rows.column(k).take(owner) for k in KEY], *values, pa.array(cuts, pa.binary())], names=[*PIECE, "bytes"])
+
+    return divide
+
+
+def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the hashes of stored ``pieces`` tell.
+
+    First the stretches of pieces that occur again whole. Then one piece of each content
+    whose anchor has others too: those of anchors that one shard can take, and the rest.
+    """
     source = F.min(F.struct(*KEY, "first", "last")).alias("source")
     kinds = pieces.groupBy("anchor", "content").agg(F.count("*").alias("times"), source)
     shared = pieces.groupBy("anchor").agg(F.count("*").alias("all"), F.min("content").alias("_a"), F.max("content").alias("_b")).where("all > 1")
-    kinds = stored(kinds.join(shared, "anchor").select("anchor", "content", "times", "source", "all", (F.col("_a") < F.col("_b")).alias("varied")), "shared-pieces")
+    kinds = stored(kinds.join(shared, "anchor").select("anchor", "content", "times", "source", (F.col("_a") < F.col("_b")).alias("varied")), "shared-pieces")
     whole = pieces.join(kinds.where("times > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     whole = whole.select(*KEY, F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop"))
-    shards = F.ceil(F.col("all") / SHARD_PIECES)
-    wanted = kinds.where("varied").select(
-        "anchor", "content", F.pmod("content", shards).alias("shard"), (shards > 1).alias("split"), "source.*"
-    )
-    cut = _with_bytes(keyed, wanted).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
-    found = stored(cut.mapInArrow(_compare, "k1 long, k2 long, start long, stop long, open long"), "repeated-strings")
-    still_open = found.where("open is not null")
-    again = still_open.groupBy("open").count().where("count > 1").select("open")
-    merged = still_open.join(again, "open", "left_semi")
-    return whole.union(found.where("open is null").drop("open")).union(merged.select(whole.columns))
+    varied = kinds.where("varied").select("anchor", "content", "source.*")
+    crowded = varied.groupBy("anchor").count().where(F.col("count") > SHARD_PIECES).select("anchor")
+    return whole, varied.join(crowded, "anchor", "left_anti"), varied.join(crowded, "anchor", "left_semi")
+
+
+def repeated_stretches(keyed: DataFrame) -> DataFrame:
+    """``start`` and ``stop`` of repeated stretches of bytes, by the texts' keys. They may overlap."""
+
+    def compared(pieces: DataFrame) -> DataFrame:
+        sharded = pieces.select("anchor", "first", *KEY, "bytes").repartition("anchor").sortWithinPartitions("anchor")
+        return sharded.mapInArrow(_compare, "k1 long, k2 long, start long, stop long")
+
+    whole, few, many = _settle(stored(_all_pieces(keyed), "text-pieces"))
+    found = [whole, compared(_with_bytes(keyed, few))]
+    left = _with_bytes(keyed, many)
+    for anchor in LONGER_ANCHORS:
+        if many.isEmpty():
+            break
+        pieces = stored(left.mapInArrow(_divide(anchor), f"{PIECE_SCHEMA}, bytes binary"), "divided-pieces")
+        whole, few, many = _settle(pieces)
+        found += [whole, compared(pieces.join(few, PIECE))]
+        left = pieces.join(many, PIECE)
+    else:
+        found.append(compared(left))
+    return reduce(DataFrame.union, found)
 
 
 def without_repeated_text(docs: DataFrame) -> DataFrame:

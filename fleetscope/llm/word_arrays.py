@@ -73,7 +73,7 @@ class Texts:
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """``batch`` in runs of rows whose texts have ``most`` bytes together, or a longer one alone. Null is empty."""
     texts = batch.column(batch.schema.get_field_index(column))
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)

@@ -12,7 +12,7 @@ import pytest
 from fleetscope.llm import repeated_text
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.near_copies import drop_near_copies, near_copies, shingle_sets
-from fleetscope.llm.word_arrays import slices
+from fleetscope.llm.word_arrays import Texts, slices
 
 from .corpora import documents, no_documents, odd_documents, prose
 
@@ -150,3 +150,29 @@ def test_repeated_text_of_odd_rows(spark):
     found = repeated_text.without_repeated_text(odd_documents(spark)).collect()
     assert len(found) == 11 and all(r.n_removed <= r.n_bytes for r in found)
     assert repeated_text.without_repeated_text(no_documents(spark)).count() == 0
+
+
+def test_texts_that_repeat_within_themselves_have_few_pieces():
+    texts = Texts(np.full(200_000, ord("a"), np.uint8), np.array([0, 200_000]))
+    assert len(repeated_text.find_pieces(texts)["first"]) < 200
+
+
+def test_a_line_common_to_many_texts_hands_over_few_rows(spark, monkeypatch):
+    """One line shorter than the least passage, and one that is just long enough, in 60 places each."""
+    monkeypatch.setattr(repeated_text, "SHARD_PIECES", 10)
+    line, passage = prose(70, 90)[:390], prose(71, 90)[:405]
+    texts = {i: prose(i, 70) + line + prose(i + 500, 70) for i in range(60)}
+    texts |= {i: prose(i, 70) + passage + prose(i + 500, 70) for i in range(60, 120)}
+    found = {r[0]: tuple(r)[1:] for r in repeated_text.without_repeated_text(documents(spark, texts)).collect()}
+    assert {k: (*v[:3], bytes(v[3])) for k, v in found.items()} == covered(texts, 400)
+
+
+def test_planted_passages_go_and_clean_texts_stay(spark):
+    """Passages of 75 to 150 words, planted in every second text."""
+    passages = [prose(1_000 + i, 75 + 5 * i) for i in range(15)]
+    texts = {i: prose(i, 80) + (" " + passages[i // 2 % 15] if i % 2 else "") + " " + prose(i + 300, 80) for i in range(90)}
+    found = {r.doc_id: r for r in repeated_text.without_repeated_text(documents(spark, texts)).collect()}
+    planted = {i: len(passages[i // 2 % 15]) for i in texts if i % 2}
+    assert min(planted.values()) > 400
+    assert all(found[i].n_removed >= size for i, size in planted.items())
+    assert all(found[i].n_removed == 0 for i in texts if i % 2 == 0)
