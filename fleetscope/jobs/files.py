@@ -7,11 +7,14 @@ compares.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import storage
 from ..operators.selection import samples_above_threshold
 from ..plans import ingest
+from ..plans.cleaning import clean_csv_files
 from ..sources import files, landed_csv
 from . import tables
 
@@ -34,14 +37,25 @@ def export_fast_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the landed CSV lines into the raw trace table (twice, to show reruns add nothing)."""
+    """Parse the landed CSV lines into the raw trace table."""
     table = storage.new_job_dir(spark, "ingested_raw_trace")
     lines = tables.raw_csv_lines(spark, tables_dir)
     ingest.ingest_landed_lines(lines, table)
-    ingest.ingest_landed_lines(lines, table)
     return ingest.read_ingested(spark, table)
 
 
+def clean_landed_files(spark: SparkSession, root: str, partition_column: str | None = None) -> DataFrame:
+    """Turn a folder of landed raw CSV files into the cleaned CSV trace, and read it back.
+
+    The run's figures are stored beside the trace.
+    """
+    target = storage.new_job_dir(spark, "cleaned_csv_files")
+    result = clean_csv_files(landed_csv.landed_files(spark.read, root, partition_column), f"{target}/trace")
+    figures = {"rows_before": result.rows_before, "rows_after": result.rows_after, "mean_samples": result.mean_samples}
+    storage.write_text_atomically(spark, f"{target}/figures.json", json.dumps(figures))
+    return result.read(spark)
+
+
 def quarantine_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed data lines that cannot become raw rows, with the first reason."""
     return landed_csv.quarantine_landed_lines(tables.raw_csv_lines(spark, tables_dir))

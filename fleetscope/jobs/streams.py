@@ -30,8 +30,15 @@ SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS minute_start,
 FROM positions WHERE timestamp IS NOT NULL GROUP BY 1
 """
 
+LATEST_POSITIONS_SQL = """
+SELECT id, timestamp, record_no, type, latitude, longitude, speed_kmh, lane FROM position_feed
+WHERE id IS NOT NULL AND timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY timestamp DESC, record_no DESC) = 1
+"""
+
 __all__ = [
     "DISTINCT_POSITIONS_SQL",
+    "LATEST_POSITIONS_SQL",
     "SPEED_STATS_PER_MINUTE_SQL",
     "STREAM_CLEANED_TRACE_SQL",
     "STREAM_EXAMPLE_HOUR_REPORT_SQL",
@@ -87,6 +94,14 @@ def stream_dedup_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.read_distinct_positions(spark, out)
 
 
+def stream_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every vehicle is once all records have arrived."""
+    out, checkpoint = _folders(spark, "stream_latest_positions")
+    feed = table_stream(spark, tables.path_of(tables_dir, "position_feed"), schema.FEED_SCHEMA)
+    wait(sq.start_latest_positions(feed, out, checkpoint))
+    return sq.read_latest_positions(spark, out)
+
+
 def late_rows_of(spark: SparkSession, arriving_positions_dir: str) -> DataFrame:
     """Flag late rows of positions files arriving under a folder, one file per micro-batch."""
     out, checkpoint = _folders(spark, "stream_late_rows")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schema
 from ..sources import tables as t
 
 
@@ -27,5 +28,13 @@ def raw_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.read_csv_lines(spark, t.table_path(tables_dir, "raw_csv_lines"))
 
 
+def position_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.read_table(spark, t.table_path(tables_dir, "position_feed"), schema.FEED_SCHEMA)
+
+
+def junction_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.read_table(spark, t.table_path(tables_dir, "junction_positions"), schema.JUNCTION_SCHEMA)
+
+
 def path_of(tables_dir: str, name: str) -> str:
     return t.table_path(tables_dir, name)

@@ -21,8 +21,10 @@ from ..operators.cleaning import (
     vehicle_counts,
     well_sampled_ids,
 )
-from ..sources.files import publish_table
+from ..sources.files import publish_table, read_cleaned_csv, write_cleaned_csv
+from ..sources.landed_csv import file_lines, split_landed_lines
 from ..sources.tables import read_table
+from .quarantine import store_checked
 
 
 @dataclass
@@ -65,6 +67,40 @@ def clean_trace(raw: DataFrame, target: str, min_samples: int = schema.MIN_SAMPL
     )
 
 
+@dataclass
+class CleanedFiles:
+    """Where a folder of landed files went, and the figures of its cleaning."""
+
+    path: str
+    quarantined: DataFrame
+    rows_before: int
+    rows_after: int
+    mean_samples: float | None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_cleaned_csv(spark, self.path)
+
+
+def clean_csv_files(files: DataFrame, target: str, min_samples: int = schema.MIN_SAMPLES) -> CleanedFiles:
+    """Clean landed raw CSV ``files`` (``file``, ``text``) and write the trace as CSV with a header to ``target``.
+
+    Fails, leaving it unchanged, if ``target`` exists. Columns are bound by each file's own
+    header. Lines that can't become rows are stored apart with their reason. The cutoff
+    counts a vehicle's valid lines over all files.
+    """
+    spark = files.sparkSession
+    if storage.exists(spark, target):
+        raise FileExistsError(f"target exists: {target}")
+    lines = split_landed_lines(file_lines(files)).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    checked = store_checked(lines, storage.new_job_dir(spark, "checked_csv_lines"))
+    samples = project_samples(checked.valid)
+    counts = storage.stored(vehicle_counts(samples), "vehicle_counts")
+    ids = counts.where(F.col("id").isNotNull() & (F.col("n_samples") >= int(min_samples))).select("id")
+    write_cleaned_csv(keep_well_sampled(samples, min_samples, ids=ids), target)
+    figures = diagnostics_from_counts(counts, min_samples).first()
+    return CleanedFiles(target, checked.quarantined.select("file", "line_no", "line", "reason"), *figures)
+
+
 def publish_cleaned_trace(raw: DataFrame, target: str, min_samples: int = schema.MIN_SAMPLES) -> str:
     """Replace the shared cleaned trace at ``target`` with a fresh cleaning of ``raw``."""
     return publish_table(keep_well_sampled(project_samples(raw), min_samples), target)

@@ -52,6 +52,14 @@ CLEANED_SCHEMA = T.StructType(
 )
 CLEANED_COLUMNS = [f.name for f in CLEANED_SCHEMA.fields]
 
+# Positions as a collector receives them, numbered in order of arrival.
+FEED_SCHEMA = T.StructType(
+    [T.StructField("record_no", T.LongType()), T.StructField("batch_no", T.LongType()), *CLEANED_SCHEMA.fields]
+)
+
+# Positions near junctions: only what encounters need.
+JUNCTION_SCHEMA = T.StructType([f for f in CLEANED_SCHEMA.fields if f.name in ("id", "timestamp", "latitude", "longitude", "speed_kmh")])
+
 ZONES_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.LongType()),

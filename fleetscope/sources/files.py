@@ -10,6 +10,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema, storage
@@ -83,34 +84,61 @@ def read_cleaned_csv(spark: SparkSession, path: str, *, mode: str = "FAILFAST")
     return df.select(*schema.CLEANED_COLUMNS)
 
 
+def _file_headers(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
+    """``_file`` and ``_names``, the lower-case column names of its header, for every file that names all ``wanted`` columns."""
+    line = F.lower(F.regexp_replace("value", "\ufeff", ""))
+    names = F.transform(F.split(line, ","), lambda name: F.trim(F.replace(name, F.lit('"'), F.lit(""))))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), names.alias("_names"))
+    required = F.array(*[F.lit(name.lower()) for name in wanted])
+    return lines.where(F.size(F.array_intersect("_names", required)) == len(wanted)).dropDuplicates(["_file"])
+
+
 def read_raw_csv(spark: SparkSession, path: str, *, mode: str = "FAILFAST") -> DataFrame:
-    """Read raw-trace CSV with declared types, binding columns by header name.
+    """Read raw-trace CSV files with declared types, each by the names in its own header.
 
-    The four columns the reports never use may be absent; they come back NULL.
-    """
-    from pyspark.sql import functions as F
+    Files may order their columns differently, hold further ones, and lack the four that
+    the reports never use, which are then NULL. Quotes are doubled inside quoted text, which
+    may hold line breaks. A cell without anything in it is NULL; ``""`` is an empty text.
+    A file whose header lacks other columns fails the job. So does a number that can't be
+    read, unless ``mode`` is ``PERMISSIVE``, which makes it NULL.
 
-    ordered = _header_schema(spark, path, schema.RAW_SCHEMA)
-    present = {f.name.lower(): f.name for f in ordered.fields}
-    missing = [c for c in schema.USED_RAW_COLUMNS if c.lower() not in present]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}")
-    df = (
-        spark.read.option("header", True)
+    Headers are looked up once and stored, one row a file, then joined with the rows.
+    """
+    headers = storage.stored(_file_headers(spark, path, schema.USED_RAW_COLUMNS), "csv_headers")
+    widest = headers.agg(F.max(F.size("_names"))).first()[0]
+    if widest is None:
+        if spark.read.text(path).isEmpty():
+            return spark.createDataFrame([], schema.RAW_SCHEMA)
+        raise ValueError(f"no CSV file at {path} names the columns {schema.USED_RAW_COLUMNS}")
+    cells = [f"_cell{i}" for i in range(widest)]
+    rows = (
+        spark.read.option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .option("mode", mode)
-        .schema(ordered)
+        .option("nullValue", NO_CELL)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "PERMISSIVE")
+        .schema(T.StructType([T.StructField(name, T.StringType()) for name in cells]))
         .csv(path)
+        .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    )
+    places = [F.array_position("_names", f.name.lower()).cast("int").alias(f"_at_{f.name}") for f in schema.RAW_SCHEMA]
+    placed = rows.join(headers.select("_file", F.lit(True).alias("_known"), *places), "_file", "left")
+    missing = F.raise_error(F.concat(F.lit("no header with all columns in "), F.col("_file")))
+
+    def cell(name: str):
+        return F.when(F.col(f"_at_{name}") > 0, F.try_element_at("_cells", F.col(f"_at_{name}")))
+
+    # The header itself is the row with a column's name where its value should be.
+    data = placed.where(F.when(F.col("_known"), ~F.lower(cell("timestep")).eqNullSafe("timestep")).otherwise(missing.cast("boolean")))
+    strict = mode.upper() == "FAILFAST"
+    return data.select(
+        *[
+            (cell(f.name) if f.dataType == T.StringType() else cell(f.name).cast(f.dataType) if strict else cell(f.name).try_cast(f.dataType)).alias(f.name)
+            for f in schema.RAW_SCHEMA
+        ]
     )
-    cols = []
-    for f in schema.RAW_SCHEMA.fields:
-        if f.name.lower() in present:
-            cols.append(F.col(present[f.name.lower()]).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
 
 
 def export_records(df: DataFrame, path: str) -> str:
@@ -142,8 +170,9 @@ def publish_table(df: DataFrame, target: str) -> str:
     """
     spark = df.sparkSession
     qualified_target = storage.qualify(spark, target)
-    for source in df.inputFiles():
-        if storage.same_or_inside(storage.qualify(spark, source), qualified_target):
+    # An input has many files but few folders.
+    for folder in {source.rsplit("/", 1)[0] for source in df.inputFiles()}:
+        if storage.same_or_inside(storage.qualify(spark, folder), qualified_target):
             raise ValueError(f"refusing to publish over an input of the job: {target}")
     stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     version = f"v-{stamp}"

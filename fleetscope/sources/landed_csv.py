@@ -9,10 +9,14 @@ with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from .. import schema
+from .. import schema, storage
 
 # Commas outside double quotes separate fields (RFC 4180 quoting).
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
@@ -23,6 +27,39 @@ _NUMERIC_RAW = [f.name for f in schema.RAW_SCHEMA.fields if f.dataType.typeName(
 REASONS = ("field_count", "missing_id", "bad_number")
 
 
+def landed_files(reader: DataFrameReader | DataStreamReader, root: str, partition_column: str | None = None) -> DataFrame:
+    """CSV files under ``root``, one row per whole file: its name and ``text``.
+
+    The name (``file``) is the path below ``root``, or the value of a partition column when
+    the landing folders carry the name as one. A batch reader and a stream reader both do.
+    """
+    fields = [T.StructField("value", T.StringType())]
+    if partition_column:
+        fields.append(T.StructField(partition_column, T.StringType()))
+    files = (
+        reader.schema(T.StructType(fields))
+        .option("wholetext", True)
+        .option("recursiveFileLookup", partition_column is None)
+        .format("text")
+        .load(root)
+    )
+    if partition_column:
+        name = F.col(partition_column)
+    else:
+        # Paths are given with spaces and other signs as %20 and the like; a plus is itself.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        folder = re.sub("^[a-z0-9]+:/*", "/", storage.qualify(files.sparkSession, root)).rstrip("/")
+        name = F.regexp_extract(path, f"(?s)^.*?\\Q{folder}/\\E(.*)$", 1)
+    return files.select(name.alias("file"), F.col("value").alias("text"))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each whole file: file, 1-based line_no, line."""
+    return files.select("file", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")).select(
+        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    )
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.rlike('(?s)^".*"\\z')
     inner = F.regexp_extract(field, '(?s)^"(.*)"\\z', 1)

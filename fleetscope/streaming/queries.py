@@ -19,7 +19,7 @@ from ..functions import in_span, statistics_columns
 from ..operators.zones import assign_zones
 from ..params import TimeSpan, check_threshold
 from ..plans.cleaning import clean_incrementally, read_incremental
-from ..sources.landed_csv import split_landed_lines
+from ..sources.landed_csv import file_lines, landed_files, split_landed_lines
 from .sinks import committed_batch_writer, compact_latest, read_committed, read_latest
 
 # Rows may arrive this late (in event time) and still count.
@@ -177,6 +177,29 @@ def read_zone_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ latest positions
+
+_LATEST_COLUMNS = ["timestamp", "record_no", "type", "latitude", "longitude", "speed_kmh", "lane"]
+_LATEST_POSITIONS = T.StructType([f for name in ["id", *_LATEST_COLUMNS] for f in schema.FEED_SCHEMA if f.name == name])
+
+
+def start_latest_positions(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep each vehicle's newest record: the greatest timestamp, then the highest record_no.
+
+    The state is one record a vehicle. A late record replaces it only if it is newer by
+    event time, so order, batches and restarts make no difference. All columns come from
+    that one record, also where they are NULL.
+    """
+    newest = F.max_by(F.struct(*_LATEST_COLUMNS), F.struct("timestamp", "record_no")).alias("newest")
+    known = records.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+    return _start(known.groupBy("id").agg(newest).select("id", "newest.*"), checkpoint, mode="update", table=table)
+
+
+def read_latest_positions(spark: SparkSession, table: str) -> DataFrame:
+    """Where every vehicle is, as of the last batch committed."""
+    return read_latest(spark, table, _LATEST_POSITIONS, ["id"])
+
+
 # The upsert tables of the aggregate streams, with their keys. Each keeps one
 # folder per micro-batch; compacting writes the newest row per key as a
 # snapshot, so reading the current result stops growing with the batch count.
@@ -185,6 +208,7 @@ _UPSERT_TABLES = {
     "minute_speed_stats": (_MINUTE_STATS, ["minute_start"]),
     "vehicles_above": (_FAST_VEHICLES, ["id"]),
     "zone_counts": (_ZONE_VEHICLE_COUNTS, ["zone_id", "id"]),
+    "latest_positions": (_LATEST_POSITIONS, ["id"]),
 }
 
 
@@ -320,35 +344,8 @@ def read_clean_trace(spark: SparkSession, table: str) -> DataFrame:
 
 
 def landed_files_stream(spark: SparkSession, root: str, *, partition_column: str | None = None, max_files_per_trigger: int = 10_000) -> DataFrame:
-    """CSV files landing under ``root``, one row per whole file: file name and text.
-
-    The file name is the path below ``root``, or the value of a partition
-    column when the landing folders carry the name as one.
-    """
-    fields = [T.StructField("value", T.StringType())]
-    if partition_column:
-        fields.append(T.StructField(partition_column, T.StringType()))
-    stream = (
-        spark.readStream.schema(T.StructType(fields))
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", partition_column is None)
-        .format("text")
-        .load(root)
-    )
-    if partition_column:
-        name = F.col(partition_column)
-    else:
-        root_path = root[len("file:"):] if root.startswith("file:") else root
-        name = F.regexp_extract(F.col("_metadata.file_path"), "^.*?\\Q" + root_path.rstrip("/") + "/\\E(.*)$", 1)
-    return stream.select(name.alias("file"), F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each whole file: file, 1-based line_no, line."""
-    return files.select("file", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+    """CSV files landing under ``root``, one row per whole file; see ``landed_files``."""
+    return landed_files(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger), root, partition_column)
 
 
 _INGESTED = T.StructType(

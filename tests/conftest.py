@@ -12,7 +12,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["raw_trace", "positions", "raw_csv_lines", "zones", "report_requests"]
+TABLES = ["raw_trace", "positions", "raw_csv_lines", "position_feed", "junction_positions", "zones", "report_requests"]
 
 
 def tables_root() -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from fleetscope.jobs import cleaning as jc
 from fleetscope.jobs import files as jf
+from fleetscope.jobs import movements as jv
 from fleetscope.jobs import positions as jp
 from fleetscope.jobs import zones as jz
 
@@ -66,6 +67,16 @@ CASES = [
     (jz.zone_name_lookup, jz.ZONE_NAME_LOOKUP_SQL),
     (jf.write_cleaned_csv, jf.POSITIONS_AS_STORED_SQL),
     (jf.export_fast_samples, jf.SAMPLES_ABOVE_80_SQL),
+    (jv.vehicle_trips, jv.VEHICLE_TRIPS_SQL),
+    (jv.trips_between_zones, jv.TRIPS_BETWEEN_ZONES_SQL),
+    (jv.speeding_episodes, jv.SPEEDING_EPISODES_SQL),
+    (jv.turning_counts, jv.TURNING_COUNTS_SQL),
+    (jv.resample_traces, jv.RESAMPLED_TRACES_SQL),
+    (jv.vehicle_positions_at, jv.VEHICLE_POSITIONS_AT_SQL),
+    (jv.vehicle_encounters, jv.VEHICLE_ENCOUNTERS_SQL),
+    (jv.congestion_periods, jv.CONGESTION_PERIODS_SQL),
+    (jv.compare_traces, jv.COMPARED_TRACES_SQL),
+    (jv.speed_cube, jv.SPEED_CUBE_SQL),
 ]
 
 # Ordered results: (job, SQL, positions of the columns that fix the order).

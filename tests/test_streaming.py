@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import schema
+from fleetscope.jobs.streams import LATEST_POSITIONS_SQL
 from fleetscope.operators import cleaning, metrics, quality, zones
 from fleetscope.params import TimeSpan
 from fleetscope.plans.reports import speed_report
@@ -18,7 +19,7 @@ from fleetscope.streaming import queries as sq
 from fleetscope.streaming.sinks import table_stream, wait
 
 from .compare import assert_same_bag, rows_of
-from .conftest import tables_root
+from .conftest import duck_for, tables_root
 
 N_ARRIVALS = 3
 
@@ -135,6 +136,18 @@ def test_clean_trace_stream(spark, scratch_dir):
     assert_same_bag(rows_of(sq.read_clean_trace(spark, out)), rows_of(expected))
 
 
+@pytest.mark.parametrize("order", ["record_no", "timestamp", "lane"])
+def test_latest_positions_in_any_order(spark, scratch_dir, order):
+    path = os.path.join(tables_root(), "sf0.001", "position_feed.parquet")
+    feed = spark.read.schema(schema.FEED_SCHEMA).parquet(path)
+    feed.orderBy(F.desc(order)).coalesce(1).write.parquet(f"{scratch_dir}/ordered")
+    arrivals(spark, f"{scratch_dir}/ordered", schema.FEED_SCHEMA, os.path.join(scratch_dir, "staged"))
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    run_in_two_goes(spark, schema.FEED_SCHEMA, scratch_dir, lambda s: sq.start_latest_positions(s, out, cp))
+    expected = duck_for(os.path.dirname(path)).execute(LATEST_POSITIONS_SQL).fetchall()
+    assert_same_bag(rows_of(sq.read_latest_positions(spark, out)), expected)
+
+
 def test_late_rows_match_a_replay(spark, small_positions, scratch_dir):
     path, _ = small_positions
     staged_positions(spark, path, scratch_dir)
