@@ -57,9 +57,13 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def rendered_turn(role: Column, text: Column) -> Column:
-    """One turn between markers. A marker inside the text is broken up, so that it can't start a turn."""
-    plain = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), plain, F.lit("\n<|end|>\n"))
+    """One turn between markers. Markers inside the role or the text are broken up, so that they can't start or end a turn."""
+
+    def plain(value: Column, missing: str) -> Column:
+        return F.replace(F.coalesce(value, F.lit(missing)), F.lit("<|"), F.lit("< |"))
+
+    name = F.replace(plain(role, "unknown"), F.lit("|>"), F.lit("| >"))
+    return F.concat(F.lit("<|"), name, F.lit("|>\n"), plain(text, ""), F.lit("\n<|end|>\n"))
 
 
 def render_conversations(conversations: DataFrame) -> DataFrame:

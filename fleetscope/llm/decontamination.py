@@ -15,11 +15,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tables import corpus_table
@@ -31,8 +33,8 @@ LEAST_SCORE, LEAST_QUESTION, LEAST_ANSWER = 0.6, 0.6, 0.5
 LEAST_WINDOW = 64
 # An item of fewer words can't be told from ordinary text.
 LEAST_WORDS = 3
-# Test sets are small beside a corpus. A larger one is refused instead of broadcast.
-MOST_ITEM_BYTES = 200_000_000
+# Test items indexed at once. An index is several times as large; further items get indexes of their own.
+MOST_ITEM_BYTES = 50_000_000
 
 
 def pairs(hashes: np.ndarray) -> np.ndarray:
@@ -46,7 +48,8 @@ def runs_of_three(hashes: np.ndarray) -> np.ndarray:
 
 
 def _hashes(text: str) -> np.ndarray:
-    data = np.frombuffer(text.lower().encode(), dtype=np.uint8)
+    # Lower-cased as documents are: Python differs for some letters, such as a final sigma.
+    data = np.frombuffer(pc.utf8_lower(pa.scalar(text)).as_py().encode(), dtype=np.uint8)
     return words(Texts(data, np.array([0, len(data)])), LETTERS_ONLY).hashes
 
 
@@ -169,16 +172,17 @@ def search(texts: Texts, index: ItemIndex) -> list[tuple[int, int, float, float,
     return [(int(t), i, *figures) for (t, i), figures in sorted(best.items())]
 
 
-def index_items(items: DataFrame) -> ItemIndex:
-    """Index ``items`` (``item_id``, ``text``); those of fewer than three words are left out.
+def index_items(items: DataFrame, most_bytes: int = MOST_ITEM_BYTES) -> Iterator[ItemIndex]:
+    """Indexes that together hold all ``items`` (``item_id``, ``text``) of three words or more.
 
-    The index is built on the driver and sent to every executor, so the items' size is checked.
+    Each is built on the driver, to be sent to every executor, from about ``most_bytes`` of text.
     """
-    size = items.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    if size > MOST_ITEM_BYTES:
-        raise ValueError(f"the test items have {size} bytes of text; at most {MOST_ITEM_BYTES} can be indexed at once")
-    rows = items.where("text is not null").select("item_id", "text").collect()
-    return ItemIndex.build([(r[0], r[1]) for r in rows if len(_hashes(r[1])) >= LEAST_WORDS])
+    known = items.where("text is not null").select("item_id", "text")
+    size = known.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    parts = max(1, -(-size // most_bytes))
+    for part in range(parts):
+        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        yield ItemIndex.build([(r[0], r[1]) for r in rows if len(_hashes(r[1])) >= LEAST_WORDS])
 
 
 def _lowered(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -190,7 +194,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Repeated documents are reported once each; null and empty texts hold nothing.
     """
-    index = docs.sparkSession.sparkContext.broadcast(index_items(items))
+    found = [_leaks_of(docs, items, index) for index in index_items(items)]
+    return reduce(DataFrame.union, found)
+
+
+def _leaks_of(docs: DataFrame, items: DataFrame, part: ItemIndex) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(part)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +229,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no test item."""
-    index = docs.sparkSession.sparkContext.broadcast(index_items(items))
+    return reduce(_without_items_of, index_items(items), docs)
+
+
+def _without_items_of(docs: DataFrame, part: ItemIndex) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast(part)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,8 @@ LANGUAGE_TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
 
 WORDS_PER_DOMAIN = 60
 LABELLED_ROWS = 4_000
+# How often rates are scaled up at most so that every document stays.
+MOST_GROWTH = 10.0
 ROUNDS = 25
 
 
@@ -34,8 +36,8 @@ class DomainWords:
 
 
 def words_of(text: Column) -> Column:
-    """What stands between spaces; a word keeps its case and its punctuation."""
-    return F.split(F.coalesce(text, F.lit("")), " ")
+    """What stands between white space; a word keeps its case and its punctuation."""
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", " " * 5), " "), "")
 
 
 def learn_domains(labelled: DataFrame, words_per_domain: int = WORDS_PER_DOMAIN) -> DomainWords:
@@ -46,7 +48,6 @@ def learn_domains(labelled: DataFrame, words_per_domain: int = WORDS_PER_DOMAIN)
     counts = (
         labelled.where("domain is not null")
         .select("domain", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-        .where("word <> ''")
         .groupBy("word", "domain")
         .count()
     )
@@ -159,7 +160,8 @@ def with_rates(
     """``docs`` (all columns, or those in ``keep``) with ``membership`` by domain, ``rate`` and ``copies``, the whole number of repeats.
 
     Only the rates' proportions decide the shares, so with ``keep_all`` they are scaled
-    until the smallest is 1 and every document stays. A rate's fraction becomes one more
+    until the smallest is 1, by MOST_GROWTH at most. A document whose rate is still lower
+    stays once, so every one stays, and its domain may exceed its share. A rate's fraction becomes one more
     copy for that share of the documents, chosen by a hash of id and text. Domains that
     ``targets`` does not name keep their natural share. With no
     labelled document every rate is 1. Columns of ``docs`` with these names are replaced.
@@ -180,9 +182,11 @@ def with_rates(
     steps = fit_rates(cells, [targets.get(d) for d in model.domains])
     member = F.col("_placed.member")
     least = cells.agg(F.min(_rate(F.col("member"), steps))).first()[0] if keep_all else 1.0
+    least = 1.0 if least is None else max(least, 1.0 / MOST_GROWTH)
+    copies = F.floor("rate") + (F.col("_chance") < F.col("rate") - F.floor("rate")).cast("int")
     return (
-        members.withColumn("rate", _rate(member, steps) / F.lit(least if least else 1.0))
-        .withColumn("copies", (F.floor("rate") + (F.col("_chance") < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
+        members.withColumn("rate", _rate(member, steps) / F.lit(least))
+        .withColumn("copies", F.greatest(copies, F.lit(1 if keep_all else 0)).cast("int"))
         .withColumn("membership", F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), member))
         .drop("_placed", "_chance")
     )
@@ -196,9 +200,10 @@ def labelled_sample(docs: DataFrame, domain: str, rows: int = LABELLED_ROWS) ->
 
 
 def mix(docs: DataFrame, targets: Mapping[str, float], domain: str = "lang") -> DataFrame:
-    """``docs`` repeated at the fitted rates: each row as often as its ``copies`` say."""
-    rated = with_rates(docs, labelled_sample(docs, domain), targets)
-    return rated.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """``docs`` repeated at the fitted rates, all columns as they are."""
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    rated = with_rates(whole, labelled_sample(docs, domain), targets, keep=["_row"])
+    return rated.select(F.explode(F.array_repeat("_row", F.col("copies"))).alias("_row")).select("_row.*")
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

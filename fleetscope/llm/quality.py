@@ -139,13 +139,13 @@ def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
     """Fit a model on about ``rows`` labelled documents (``labels``: ``doc_id``, ``quality`` 0 or 1).
 
-    They are chosen by a hash of their ids among texts of at most ``chars`` characters,
-    which bounds what reaches the driver.
+    They are chosen by a hash of their ids. Of longer texts the first ``chars`` characters
+    teach, which bounds what reaches the driver.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
     n = max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < rows).limit(2 * rows)
-    sample = docs.select("doc_id", "text").where(F.char_length("text") <= chars).join(F.broadcast(chosen), "doc_id")
+    sample = docs.where("text is not null").select("doc_id", F.substring("text", 1, chars).alias("text")).join(F.broadcast(chosen), "doc_id")
     picked = sample.select("text", "quality").limit(2 * rows).toPandas()
     return fit_quality_model(list(picked["text"]), list(picked["quality"]))
 

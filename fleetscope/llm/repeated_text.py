@@ -305,7 +305,7 @@ def repeated_stretches(keyed: DataFrame) -> DataFrame:
         left = pieces.join(many, PIECE)
     else:
         found.append(compared(left))
-    return reduce(DataFrame.union, found)
+    return stored(reduce(DataFrame.union, found), "repeated-stretches")
 
 
 def without_repeated_text(docs: DataFrame) -> DataFrame:

@@ -43,12 +43,13 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], keys: Sequence[str]
 
 
 def number_within_shards(placed: DataFrame) -> DataFrame:
-    """``placed`` with ``slot``: its rows numbered from 0 without gaps in every shard.
+    """``placed`` with ``slot``: its rows numbered from 0 without gaps in every shard. A column of that name is replaced.
 
     Rows are counted by shard and stored partition, and numbered within those, so
     neither a large shard nor a key with many rows falls to one task. Send narrow
     rows: all of them are stored and shuffled once.
     """
+    placed = placed.drop("slot")
     rows = stored(placed.withColumn("_row", F.monotonically_increasing_id()), "shard-slots")
     rows = rows.withColumn("_part", F.shiftrightunsigned("_row", 33))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -170,13 +170,13 @@ def fit_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
 def learn_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Fit a model on about ``rows`` of the ``labelled`` documents (``doc_id``, ``text``, ``lang``).
 
-    They are chosen by a hash of their ids among texts of at most ``chars`` characters,
-    which bounds what reaches the driver.
+    They are chosen by a hash of their ids. Of longer texts the first ``chars`` characters
+    teach, which bounds what reaches the driver.
     """
     known = labelled.where("lang is not null and text is not null")
     n = max(1, labelled.where("lang is not null").count())
-    sample = known.where((F.pmod(F.xxhash64("doc_id"), F.lit(n)) < rows) & (F.char_length("text") <= chars))
-    picked = sample.select("text", "lang").limit(2 * rows).toPandas()
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < rows)
+    picked = sample.select(F.substring("text", 1, chars).alias("text"), "lang").limit(2 * rows).toPandas()
     return fit_language_model(list(picked["text"]), list(picked["lang"]))
 
 
@@ -216,6 +216,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, least_share: float) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, with ``least_share`` of their words in one known language.
+
+    Texts that are null or have no letter go. A model that knows no language can't tell, so it keeps all others.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch, "text"):
+                yield rows.filter(pa.array(_judge(texts, shared.value).max(axis=1, initial=0.0) >= least_share))
+
+    return lettered.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language. A fifth of the documents, by a hash of the id, is never learned from."""
     docs = corpus_table(spark, tables_dir, "documents")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetscope.llm.fingerprints import combined, fingerprint, likeness, without
-from fleetscope.llm.mixing import mix, with_rates
+from fleetscope.llm.mixing import mix, with_rates, words_of
+from fleetscope.llm.quality import learn_quality, score_quality
 from fleetscope.llm.sharding import assign_shards, number_within_shards, shard_documents
+from fleetscope.llm.word_languages import identify_languages, learn_languages
 
 from .corpora import documents, no_documents, odd_documents, prose
 
@@ -74,7 +76,7 @@ def test_a_new_shard_only_takes_records(spark):
 
 
 def test_slots_have_no_gaps(spark, sf001):
-    for placed in (shard_documents(spark, sf001), number_within_shards(assign_shards(odd_documents(spark).drop("slot"), [1.0] * 4))):
+    for placed in (shard_documents(spark, sf001), number_within_shards(assign_shards(odd_documents(spark), [1.0] * 4))):
         gaps = placed.groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("m"), F.countDistinct("slot").alias("d"))
         assert gaps.where("m <> n - 1 or d <> n").count() == 0
 
@@ -86,7 +88,56 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
     assert 0.7 * docs.count() < found.select("doc_id").distinct().count() <= docs.count()
 
 
+def test_pipeline_stages_leave_other_columns_alone(spark, sf001):
+    """Documents may bring columns that the stages use names of. Every stage returns rows as they came."""
+    names = ["score", "lang_pred", "rate", "copies", "membership", "slot", "label"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    expected = {r.doc_id: tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, sf001)
+        assert found.columns == [*docs.columns, *(["shard"] if name == "shards" else [])], name
+        rows = found.select(*docs.columns).collect()
+        assert len({r.doc_id for r in rows}) > 100 and all(tuple(r) == expected[r.doc_id] for r in rows), name
+
+
 def test_pipeline_stages_take_odd_and_no_rows(spark, sf001):
-    for docs in (odd_documents(spark).drop("shard"), no_documents(spark).drop("shard")):
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, sf001).count() >= 0
+    # Ids 1 to 3 and 6 have no letters, one row repeats, and a language without labels stays.
+    left = {"known languages": 6, "one of near copies": 10, "no benchmark texts": 11, "language mix": 11, "shards": 11}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_documents(spark).drop("shard"), sf001).count() == 0
+        assert stage(spark, odd_documents(spark).drop("shard"), sf001).distinct().count() >= left[name] - 1, name
+
+
+def test_documents_stay_where_no_language_is_labelled(spark, sf001):
+    docs = documents(spark, {i: prose(i, 40) for i in range(20)})
+    assert corpus_pipeline.keep_known_languages(spark, docs, sf001).count() == 20
+
+
+def test_long_texts_teach_languages_and_quality(spark, sf001):
+    """All made-up texts are longer than what one text may teach."""
+    texts = {i: prose(i, 5_000, "de" if i % 2 else "en") for i in range(30)}
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en"))
+    assert docs.where("n_chars > 20000").count() == 30
+    assert corpus_pipeline.keep_known_languages(spark, docs, sf001).count() == 30
+    found = identify_languages(docs, learn_languages(docs))
+    assert found.where("lang = lang_pred").count() == 30
+    shouted = docs.withColumn("text", F.expr("if(doc_id % 2 = 1, upper(text), text)"))
+    model = learn_quality(shouted, shouted.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) quality"))
+    assert score_quality(shouted, model).where("(score > 0.5) = (doc_id % 2 = 0)").count() == 30
+
+
+def test_no_document_is_lost_to_a_target_of_nothing(spark):
+    docs = documents(spark, {i: prose(i, 50, "de" if i % 2 else "en") for i in range(200)})
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en"))
+    mixed = mix(docs, {"de": 1.0, "en": 0.0})
+    assert mixed.select("doc_id").distinct().count() == 200 and mixed.count() < 200 * 11
+
+
+def test_words_lie_between_any_white_space(spark):
+    row = spark.createDataFrame([("a\tb\nc  d\r\n e",), (None,)], "text string")
+    assert [r[0] for r in row.select(words_of(F.col("text"))).collect()] == [list("abcde"), []]
+
+
+def test_a_slot_column_is_replaced(spark):
+    assert number_within_shards(assign_shards(odd_documents(spark), [1.0])).columns.count("slot") == 1
