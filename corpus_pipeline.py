@@ -7,14 +7,13 @@ same columns; the last adds each one's shard. ``run`` stores what each stage ret
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetscope.llm.decontamination import without_leaks
 from fleetscope.llm.mixing import LANGUAGE_TARGETS, mix
 from fleetscope.llm.near_copies import drop_near_copies
 from fleetscope.llm.sharding import SHARDS, assign_shards
 from fleetscope.llm.tables import corpus_table, stored
-from fleetscope.llm.word_languages import UNKNOWN, identify_languages, learn_languages
+from fleetscope.llm.word_languages import learn_languages, with_known_language
 
 # A text in which no language has this share of the words is in none that is known.
 LEAST_LANGUAGE_SHARE = 0.35
@@ -22,9 +21,7 @@ LEAST_LANGUAGE_SHARE = 0.35
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the labelled documents show."""
-    found = identify_languages(docs, learn_languages(docs))
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return kept.select(*docs.columns)
+    return with_known_language(docs, learn_languages(docs), LEAST_LANGUAGE_SHARE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
