@@ -7,6 +7,8 @@ row per vehicle, built by a single partial-then-final aggregate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -33,6 +35,11 @@ def slow_locations(positions: DataFrame, below_kmh: float = SLOW_SPEED_KMH) -> D
     ).select("id", "latitude", "longitude")
 
 
+def longitude_scale(locations: DataFrame) -> float:
+    """Length of a degree of longitude in degrees of latitude, at the mean latitude."""
+    return math.cos(math.radians(locations.agg(F.avg("latitude")).first()[0] or 0.0))
+
+
 def cluster_slow_locations(
     positions: DataFrame,
     k: int = 8,
@@ -44,16 +51,18 @@ def cluster_slow_locations(
 
     One row per cluster: cluster_id, centre latitude and longitude, samples
     and distinct non-NULL vehicles in it. Every slow sample belongs to the
-    cluster of its nearest centre.
+    cluster of its nearest centre, as distances lie on the ground.
     """
-    points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(
-        slow_locations(positions, below_kmh)
+    slow = slow_locations(positions, below_kmh)
+    scale = longitude_scale(slow)
+    points = VectorAssembler(inputCols=["latitude", "east"], outputCol="features").transform(
+        slow.withColumn("east", F.col("longitude") * scale)
     )
     model = KMeans(k=int(k), seed=int(seed), maxIter=int(max_iter), featuresCol="features", predictionCol="cluster_id").fit(points)
     centres = model.clusterCenters()
     assigned = model.transform(points)
     centre_lat = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("cluster_id") + 1)
-    centre_lon = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("cluster_id") + 1)
+    centre_lon = F.element_at(F.array(*[F.lit(float(c[1]) / scale) for c in centres]), F.col("cluster_id") + 1)
     return (
         assigned.groupBy("cluster_id")
         .agg(

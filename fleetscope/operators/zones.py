@@ -1,9 +1,11 @@
 """Named rectangles (zones) and the samples inside them.
 
 Point-in-rectangle is a range join. It is planned as an equi-join on grid
-cells: every zone is expanded to the cells its rectangle touches, every sample
-falls in exactly one cell, and the exact closed-bounds test runs only on
-rows that share a cell. No sample is paired with every zone. The zone side is
+cells: every zone is expanded to the cells its rectangle touches, a sample
+falls in one cell, and the exact closed-bounds test runs only on rows that
+share a cell. No sample is paired with every zone. Large zones use coarser
+grids, so that none has more than a few hundred cells; a sample is looked up
+once in every grid that some zone uses. The zone side is
 broadcast only after counting its cells against a limit; beyond the limit it
 is a shuffled join (adaptive execution splits a hot cell's partition).
 """
@@ -20,6 +22,9 @@ from ..params import TimeSpan
 
 # Grid cell edge in degrees (about 1.1 km of latitude).
 DEFAULT_CELL_DEGREES = 0.01
+# A zone is this many cells wide or high at most; a coarser grid's cells are as much wider.
+CELLS_ACROSS = 16
+GRIDS = 4
 # Zone cells kept in memory on every executor at most; above this the join shuffles.
 DEFAULT_BROADCAST_CELLS = 1_000_000
 
@@ -33,15 +38,19 @@ def usable_zones(zones: DataFrame) -> DataFrame:
 
 
 def _cell(value, cell_degrees: float):
-    return F.floor(value / F.lit(float(cell_degrees)))
+    return F.floor(value / (F.lit(float(cell_degrees)) * F.pow(F.lit(float(CELLS_ACROSS)), F.col("grid"))))
 
 
 def zone_cells(zones: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per (zone, grid cell) touched by the zone's rectangle."""
+    """One row per (zone, grid cell) touched by the zone's rectangle, in the finest ``grid`` that takes few cells."""
+    extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
+    coarser = [(extent > F.lit(cell_degrees * CELLS_ACROSS**k)).cast("int") for k in range(1, GRIDS)]
     return (
         usable_zones(zones)
+        .withColumn("grid", sum(coarser, F.lit(0)))
         .select(
             F.col("zone_id"),
+            "grid",
             F.col("south").alias("z_south"),
             F.col("west").alias("z_west"),
             F.col("north").alias("z_north"),
@@ -67,10 +76,12 @@ def assign_zones(
     sample's columns plus ``zone_id``.
     """
     cells = zone_cells(zones, cell_degrees)
-    n_cells = cells.count()
-    if n_cells <= broadcast_cells:
+    grids = {row["grid"]: row["count"] for row in cells.groupBy("grid").count().collect()}
+    if sum(grids.values()) <= broadcast_cells:
         cells = F.broadcast(cells)
-    located = samples.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumns(
+    used = [F.lit(grid) for grid in sorted(grids)] or [F.lit(0)]
+    located = samples.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located = located.withColumn("grid", F.explode(F.array(*used)) if len(used) > 1 else used[0]).withColumns(
         {
             "cell_lat": _cell(F.col("latitude"), cell_degrees),
             "cell_lon": _cell(F.col("longitude"), cell_degrees),
@@ -82,8 +93,8 @@ def assign_zones(
         & (F.col("longitude") >= F.col("z_west"))
         & (F.col("longitude") <= F.col("z_east"))
     )
-    return located.join(cells, ["cell_lat", "cell_lon"], "inner").where(inside).drop(
-        "cell_lat", "cell_lon", "z_south", "z_west", "z_north", "z_east"
+    return located.join(cells, ["grid", "cell_lat", "cell_lon"], "inner").where(inside).drop(
+        "grid", "cell_lat", "cell_lon", "z_south", "z_west", "z_north", "z_east"
     )
 
 
@@ -177,8 +188,3 @@ def zone_name_lookup(zones: DataFrame) -> DataFrame:
     """zone_id and the name normalised for case- and space-insensitive lookup."""
     return zones.select("zone_id", normalized_text("name").alias("norm_name"))
 
-
-def find_zones(zones: DataFrame, name: str) -> DataFrame:
-    """Zones whose name matches ``name`` ignoring case and surrounding spaces."""
-    wanted = name.strip().lower()
-    return zones.where(normalized_text("name") == F.lit(wanted))

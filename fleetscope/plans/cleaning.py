@@ -19,7 +19,6 @@ from ..operators.cleaning import (
     keep_well_sampled,
     project_samples,
     vehicle_counts,
-    well_sampled_ids,
 )
 from ..sources.files import publish_table, read_cleaned_csv, write_cleaned_csv
 from ..sources.landed_csv import file_lines, split_landed_lines
@@ -106,15 +105,15 @@ def publish_cleaned_trace(raw: DataFrame, target: str, min_samples: int = schema
     return publish_table(keep_well_sampled(project_samples(raw), min_samples), target)
 
 
-# Layout of an incrementally cleaned table: per run, the ids kept in that run
-# and the run's rows split by outcome (cleaned or still pending), plus commit
-# markers naming each run's attempt folder.
-_ROWS, _KEPT, _COMMITS = "rows", "kept_ids", "_commits"
+# Layout of an incrementally cleaned table: per run, its rows split by outcome (cleaned or
+# still pending), the rows of earlier runs that it releases, and the sample counts of the
+# vehicles that it touches, plus commit markers naming each run's attempt folder.
+_ROWS, _RELEASED, _COUNTS, _COMMITS = "rows", "released", "counts", "_commits"
 _CLEANED, _PENDING = "cleaned", "pending"
-# Every this many runs, a run also writes the whole kept id set, so a run reads
-# that roll-up and the runs after it instead of every earlier run's ids.
-KEPT_ROLLUP_EVERY = 32
-_KEPT_ALL = "kept_all"
+# Every this many runs, a run also writes the counts of all vehicles, so a run reads
+# that roll-up and the runs after it instead of every earlier run's counts.
+COUNTS_ROLLUP_EVERY = 32
+_COUNTS_ALL = "counts_all"
 
 
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
@@ -126,26 +125,32 @@ def _committed(spark: SparkSession, table: str) -> dict[int, str]:
     return out
 
 
-def _rows(spark: SparkSession, table: str, attempts: list[str], outcome: str) -> DataFrame:
-    """Rows of one outcome over the given attempts (an outcome with no rows has no folder)."""
-    paths = [f"{table}/{_ROWS}/{a}/outcome={outcome}" for a in attempts]
-    paths = [p for p in paths if storage.exists(spark, p)]
+def _rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of all ``paths`` that exist (an outcome with no rows has no folder)."""
+    folders = {path.rsplit("/", 1)[0] for path in paths}
+    present = {f"{folder}/{name}" for folder in folders for name in storage.list_names(spark, folder)}
+    paths = [p for p in paths if p in present]
     if not paths:
         return spark.createDataFrame([], schema.CLEANED_SCHEMA)
     return spark.read.schema(schema.CLEANED_SCHEMA).parquet(*paths).select(*schema.CLEANED_COLUMNS)
 
 
-def _kept_paths(spark: SparkSession, table: str, done: dict[int, str], earlier: list[int]) -> list[str]:
-    """Folders holding every id kept before the current run: the newest roll-up, then later runs' ids.
+def _counts_before(spark: SparkSession, table: str, done: dict[int, str], earlier: list[int]) -> DataFrame:
+    """``id`` and ``n_before``, the samples of every vehicle before the current run.
 
-    The newest roll-up is found by looking back from the last run, so it is
-    at most one roll-up interval away.
+    The newest roll-up is found by looking back from the last run, so it is at most one
+    roll-up interval away. Counts only grow, so a vehicle's greatest is its latest.
     """
+    paths = []
     for r in reversed(earlier):
-        rollup = f"{table}/{_KEPT_ALL}/{done[r]}"
+        rollup = f"{table}/{_COUNTS_ALL}/{done[r]}"
         if storage.exists(spark, rollup):
-            return [rollup, *[f"{table}/{_KEPT}/{done[x]}" for x in earlier if x > r]]
-    return [f"{table}/{_KEPT}/{done[r]}" for r in earlier]
+            paths.append(rollup)
+            break
+        paths.append(f"{table}/{_COUNTS}/{done[r]}")
+    if not paths:
+        return spark.createDataFrame([], "id string, n_before long")
+    return spark.read.schema("id string, n long").parquet(*paths).groupBy("id").agg(F.max("n").alias("n_before"))
 
 
 def clean_incrementally(
@@ -153,22 +158,19 @@ def clean_incrementally(
     table: str,
     run: int,
     min_samples: int = schema.MIN_SAMPLES,
-    rollup_every: int = KEPT_ROLLUP_EVERY,
+    rollup_every: int = COUNTS_ROLLUP_EVERY,
 ) -> bool:
     """Merge one batch of raw rows into the cleaned table at ``table``.
 
-    Runs are numbered from 1 in arrival order. Rows of vehicles already kept
-    are appended; rows of other vehicles wait in a pending part until their
-    vehicle reaches ``min_samples`` over the whole history, and then move to
-    the cleaned part together. Each run writes fresh folders and commits them
-    with one atomic marker, so a stopped run leaves nothing visible and a
-    rerun of a committed run changes nothing. Returns False for such a rerun.
-
-    Two passes over the batch: the per-vehicle counts of the vehicles not yet
-    kept (pending rows included) decide the newly kept ids, which are written
-    first; then every row is written once, split by outcome. Both the counts
-    and the join with the kept ids are skew-safe: counting merges partially in
-    every map task, and the join is broadcast or split by adaptive execution.
+    Runs are numbered from 1 in arrival order. Rows of vehicles with ``min_samples`` rows
+    over the whole history are cleaned; those of others wait where they were written. When
+    a vehicle reaches the cutoff, its waiting rows are read back and released. So a row is
+    written twice at most, and what a run writes does not grow with the history.
+
+    Each run writes fresh folders and commits them with one atomic marker, so a stopped run
+    leaves nothing visible and a rerun of a committed run changes nothing. Returns False
+    for such a rerun. Counting merges partially in every map task, and the joins by id are
+    broadcast or split by adaptive execution, so a dominant vehicle is no task of its own.
     """
     spark = raw_batch.sparkSession
     done = _committed(spark, table)
@@ -179,25 +181,24 @@ def clean_incrementally(
         raise ValueError(f"run {run} needs runs 1..{run - 1} committed first")
     attempt = f"run={run}-{uuid.uuid4().hex[:12]}"
     new = project_samples(raw_batch).where(F.col("id").isNotNull())
-    kept_paths = _kept_paths(spark, table, done, earlier)
-    if earlier:
-        kept_before = spark.read.schema("id string").parquet(*kept_paths)
-        pending_before = _rows(spark, table, [done[earlier[-1]]], _PENDING)
-        candidates = new.join(kept_before, "id", "left_anti").unionByName(pending_before)
-        rows = new.unionByName(pending_before)
-    else:
-        candidates = rows = new
-    well_sampled_ids(candidates, min_samples).write.mode("errorifexists").parquet(f"{table}/{_KEPT}/{attempt}")
-    kept = spark.read.schema("id string").parquet(*kept_paths, f"{table}/{_KEPT}/{attempt}")
-    if run % rollup_every == 0:
-        kept.write.mode("errorifexists").parquet(f"{table}/{_KEPT_ALL}/{attempt}")
-    outcome = F.when(F.col("_kept"), F.lit(_CLEANED)).otherwise(F.lit(_PENDING)).alias("outcome")
-    marked = rows.join(kept.withColumn("_kept", F.lit(True)), "id", "left").select(
-        *schema.CLEANED_COLUMNS, F.coalesce("_kept", F.lit(False)).alias("_kept")
-    )
-    marked.select(*schema.CLEANED_COLUMNS, outcome).write.mode("errorifexists").partitionBy("outcome").parquet(
-        f"{table}/{_ROWS}/{attempt}"
+    before = _counts_before(spark, table, done, earlier)
+    own = new.groupBy("id").agg(F.count(F.lit(1)).alias("n_new")).join(before, "id", "left")
+    n_before = F.coalesce("n_before", F.lit(0))
+    own.select("id", (n_before + F.col("n_new")).alias("n"), n_before.alias("n_before")).write.mode("errorifexists").parquet(
+        f"{table}/{_COUNTS}/{attempt}"
     )
+    counts = spark.read.schema("id string, n long, n_before long").parquet(f"{table}/{_COUNTS}/{attempt}")
+    if run % rollup_every == 0:
+        everyone = before.withColumnRenamed("n_before", "n").union(counts.select("id", "n"))
+        everyone.groupBy("id").agg(F.max("n").alias("n")).write.mode("errorifexists").parquet(f"{table}/{_COUNTS_ALL}/{attempt}")
+    outcome = F.when(F.col("n") >= int(min_samples), F.lit(_CLEANED)).otherwise(F.lit(_PENDING)).alias("outcome")
+    new.join(counts.select("id", "n"), "id").select(*schema.CLEANED_COLUMNS, outcome).write.mode("errorifexists").partitionBy(
+        "outcome"
+    ).parquet(f"{table}/{_ROWS}/{attempt}")
+    released = counts.where((F.col("n") >= int(min_samples)) & F.col("n_before").between(1, int(min_samples) - 1)).select("id")
+    if not released.isEmpty():
+        waiting = _rows(spark, [f"{table}/{_ROWS}/{done[r]}/outcome={_PENDING}" for r in earlier])
+        waiting.join(released, "id", "left_semi").write.mode("errorifexists").parquet(f"{table}/{_RELEASED}/{attempt}")
     storage.write_text_atomically(spark, f"{table}/{_COMMITS}/run-{run:09d}", attempt)
     return True
 
@@ -205,4 +206,5 @@ def clean_incrementally(
 def read_incremental(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned rows of every committed run."""
     done = _committed(spark, table)
-    return _rows(spark, table, [done[r] for r in sorted(done)], _CLEANED)
+    paths = [p for r in sorted(done) for p in (f"{table}/{_ROWS}/{done[r]}/outcome={_CLEANED}", f"{table}/{_RELEASED}/{done[r]}")]
+    return _rows(spark, paths)

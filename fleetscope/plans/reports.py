@@ -57,8 +57,11 @@ def speed_report(
     return SpeedReport(summary=summary, listing=listing)
 
 
-# Requests are matched to samples through hour buckets of event time.
+# Requests are matched to samples through buckets of event time: of an hour, or of 2 days,
+# 96 days, 12 or 600 years for spans that would take more than 48 of the next smaller ones.
 BUCKET_SECONDS = 3600
+BUCKETS_ACROSS = 48
+BUCKET_SIZES = 5
 # Buckets for requests without a time span: such a request is in all of them, a sample in one.
 # They spread the samples over tasks where the join shuffles.
 ANY_TIME = -(2**62)
@@ -87,16 +90,27 @@ def selections(requests: DataFrame) -> DataFrame:
     )
 
 
+def _bucket_size() -> Column:
+    """Which bucket size a request takes, 0 for hours; NULL without a span."""
+    span = F.col("end_us") - F.col("start_us")
+    return sum([(span > F.lit(BUCKET_SECONDS * 1_000_000 * BUCKETS_ACROSS**k)).cast("int") for k in range(1, BUCKET_SIZES)], F.lit(0))
+
+
+def _bucket(micros: Column, size: Column) -> Column:
+    """Number of the bucket of a ``size`` that holds an instant; no two sizes share a number."""
+    width = F.pow(F.lit(float(BUCKETS_ACROSS)), size).cast("long") * BUCKET_SECONDS * 1_000_000
+    return F.floor(micros / width) * BUCKET_SIZES + size
+
+
 def _request_buckets(requests: DataFrame) -> DataFrame:
     """One row per request and bucket it is in. A reversed span is in none."""
-    width = BUCKET_SECONDS * 1_000_000
-    first = F.floor(F.col("start_us") / F.lit(width))
-    last = F.floor(F.col("end_us") / F.lit(width))
+    size = _bucket_size()
+    first, last = _bucket(F.col("start_us"), size), _bucket(F.col("end_us"), size)
     any_time = F.sequence(F.lit(ANY_TIME).cast("long"), F.lit(ANY_TIME + ANY_TIME_BUCKETS - 1).cast("long"))
     buckets = (
         F.when(F.col("start_us").isNull(), any_time)
         .when(F.col("start_us") > F.col("end_us"), F.array().cast("array<bigint>"))
-        .otherwise(F.sequence(first, last))
+        .otherwise(F.sequence(first, last, F.lit(BUCKET_SIZES).cast("long")))
     )
     return requests.select("*", F.explode(buckets).alias("bucket"))
 
@@ -129,12 +143,13 @@ def matched_requests(positions: DataFrame, requests: DataFrame) -> DataFrame:
 
     Samples and requests meet in an equi-join on event-time buckets, and the exact
     selection is tested only on pairs sharing a bucket. Spark broadcasts the requests
-    while they are small and shuffles both sides beyond that. Samples enter the buckets
-    for any time only if some request has no span.
+    while they are small and shuffles both sides beyond that. Samples enter buckets of a
+    size, and those for any time, only if some request does.
     """
     micros = F.unix_micros(F.col("timestamp"))
-    buckets = [F.floor(micros / F.lit(BUCKET_SECONDS * 1_000_000))]
-    if not requests.where("start_us is null").isEmpty():
+    sizes = {row[0] for row in requests.select(_bucket_size()).distinct().collect()}
+    buckets = [_bucket(micros, F.lit(size)) for size in sorted(sizes - {None})]
+    if None in sizes or not sizes:
         spread = F.pmod(F.xxhash64("id", "timestamp", "latitude", "longitude"), F.lit(ANY_TIME_BUCKETS))
         buckets.append(F.lit(ANY_TIME).cast("long") + spread)
     p = positions.select(

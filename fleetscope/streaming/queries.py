@@ -122,6 +122,16 @@ def read_minute_speed_stats(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, _MINUTE_STATS, ["minute_start"])
 
 
+def read_final_minutes(spark: SparkSession, table: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Only the minutes that no row can change any more, if none comes later than ``lateness``.
+
+    Such a minute ended at least that long before the newest minute seen.
+    """
+    minutes = read_minute_speed_stats(spark, table)
+    newest = minutes.agg(F.max("minute_start")).first()[0]
+    return minutes.where(F.col("minute_start") + F.expr(f"INTERVAL 1 MINUTE + INTERVAL {lateness}") <= F.lit(newest).cast("timestamp"))
+
+
 # ------------------------------------------------------ vehicles above a speed
 
 _FAST_VEHICLES = T.StructType(

@@ -241,7 +241,18 @@ def test_incremental_cleaning_equals_whole_cleaning_after_every_run(spark, scrat
             assert_same_bag(rows_of(cleaning_plans.read_incremental(spark, table)), rows_of(cleaning.clean(so_far)))
         ids = {r["id"] for r in cleaning_plans.read_incremental(spark, table).select("id").distinct().collect()}
         assert ids == {"three_step", "twins"}
-    assert os.path.isdir(os.path.join(scratch_dir, "incremental_odd_2", "kept_all"))
+    assert os.path.isdir(os.path.join(scratch_dir, "incremental_odd_2", "counts_all"))
+
+
+def test_what_an_incremental_run_writes_does_not_grow(spark, scratch_dir):
+    """Ten made-up batches of vehicles that stay below the cutoff."""
+    table = os.path.join(scratch_dir, "incremental_long")
+    for run in range(1, 11):
+        batch = raw_rows(spark, [(float(run), f"veh{k}", "car_car", 2.0) for k in range(50)])
+        assert cleaning_plans.clean_incrementally(batch, table, run)
+    written = spark.read.parquet(f"{table}/rows").groupBy("run").count().collect()
+    assert len(written) == 10 and {r["count"] for r in written} == {50}
+    assert cleaning_plans.read_incremental(spark, table).count() == 0
 
 
 def test_stored_cleaning_reports_the_diagnostics_of_its_input(spark, odd, scratch_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetscope.jobs import movements as jobs
 from fleetscope.jobs import tables
 from fleetscope.operators import movements
+from fleetscope.operators.zones import assign_zones, zone_cells
 from fleetscope.plans.vehicle_sketches import read_hourly_sketches, store_hourly_sketches, vehicles_during
 
 from .compare import assert_same_bag, rows_of
@@ -80,3 +81,14 @@ def test_stored_sketches_answer_any_span(spark, sf01, scratch_dir):
 def test_requested_spans_without_ends_are_left_out(spark, odd):
     requests = tables.report_requests(spark, odd).where("start_time <= end_time")
     assert_same_bag(rows_of(jobs.stored_vehicle_sketches(spark, odd).select("request_id")), rows_of(requests.select("request_id")))
+
+
+def test_large_zones_have_few_cells_and_the_same_samples(spark, sf001):
+    positions = tables.positions(spark, sf001)
+    bounds = [(1, 35.0, -110.0, 45.0, -100.0), (2, 39.70, -105.02, 39.76, -104.94), (3, -90.0, -180.0, 90.0, 180.0), (4, 39.7, -105.0, 39.7, -105.0)]
+    zones = spark.createDataFrame(bounds, "zone_id long, south double, west double, north double, east double")
+    assert zone_cells(zones).count() < 1_000
+    found = {r.zone_id: r["count"] for r in assign_zones(positions, zones).groupBy("zone_id").count().collect()}
+    for zone, south, west, north, east in bounds:
+        inside = F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
+        assert found.get(zone, 0) == positions.where(inside).count()

@@ -81,3 +81,23 @@ def test_an_unknown_measure_fails(spark):
     requests = _table(spark, "report_requests", schema.REPORT_REQUESTS_SCHEMA).withColumn("measure", F.lit("height"))
     with pytest.raises(Exception, match="unknown measure: height"):
         reports.selections(requests).collect()
+
+
+def test_long_spans_take_few_buckets_and_select_the_same(spark, join_plan):
+    """Made-up spans from a minute to 200 years around the positions."""
+    positions = _table(spark, "positions", schema.CLEANED_SCHEMA)
+    spans = [("08:30:00", "08:31:00", 0), ("08:00:00", "09:00:00", 3), ("08:00:00", "09:00:00", 400), ("08:00:00", "09:00:00", 9_000), ("08:00:00", "09:00:00", 36_500)]
+    rows = [(i, None, first, last, days) for i, (first, last, days) in enumerate(spans)]
+    table = spark.createDataFrame(rows, "request_id long, vehicle_type string, first string, last string, days int").selectExpr(
+        "request_id",
+        "vehicle_type",
+        "timestamp('2023-02-11 ' || first || '+00') - make_dt_interval(days) AS start_time",
+        "timestamp('2023-02-11 ' || last || '+00') + make_dt_interval(days) AS end_time",
+        *[f"cast(null as double) AS {side}" for side in ("south", "west", "north", "east")],
+        "'speed_kmh' AS measure",
+        "50D AS threshold",
+    )
+    requests = reports.selections(table)
+    assert reports._request_buckets(requests).groupBy("request_id").count().agg(F.max("count")).first()[0] <= 50
+    found = reports.matched_requests(positions, requests)
+    assert_same_bag(rows_of(found), rows_of(_filter_per_request(positions, requests)))

@@ -76,9 +76,10 @@ def test_slow_location_clusters_assign_nearest_centre(spark):
     df = load(spark, "sf0.01")
     clusters = models.cluster_slow_locations(df).collect()
     centres = {r["cluster_id"]: (r["centre_latitude"], r["centre_longitude"]) for r in clusters}
-    points = np.array([(r[1], r[2]) for r in models.slow_locations(df).collect()])
+    scale = [1.0, models.longitude_scale(models.slow_locations(df))]
+    points = np.array([(r[1], r[2]) for r in models.slow_locations(df).collect()]) * scale
     ids = sorted(centres)
-    c = np.array([centres[i] for i in ids])
+    c = np.array([centres[i] for i in ids]) * scale
     nearest = np.argmin(((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
     counts = np.bincount(nearest, minlength=len(ids))
     assert sum(r["n_samples"] for r in clusters) == len(points)
@@ -91,6 +92,6 @@ def test_vehicle_type_prediction_beats_majority_class(spark):
     accuracy = scored.agg(F.avg(F.col("correct").cast("double"))).first()[0]
     majority = scored.groupBy("type").count().agg(F.max("count")).first()[0] / n
     assert n > 50
-    assert accuracy >= majority
+    assert accuracy > majority + 0.03
     train_ids = models.vehicle_profiles(load(spark, "sf0.1")).where(~models.held_out("id"))
     assert scored.join(train_ids, "id", "left_semi").count() == 0

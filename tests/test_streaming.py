@@ -136,6 +136,16 @@ def test_clean_trace_stream(spark, scratch_dir):
     assert_same_bag(rows_of(sq.read_clean_trace(spark, out)), rows_of(expected))
 
 
+def test_final_minutes_are_those_that_late_rows_can_not_reach(spark, scratch_dir):
+    """Made-up rows at 08:00, 08:10 and 08:20."""
+    rows = spark.sql("SELECT 'a' AS id, timestamp('2023-02-11 08:00:00') + make_dt_interval(0, 0, id * 10) AS timestamp, 5D AS speed_kmh FROM range(3)")
+    rows.write.parquet(f"{scratch_dir}/rows")
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    wait(sq.start_minute_speed_stats(table_stream(spark, f"{scratch_dir}/rows", rows.schema), out, cp))
+    assert [r.minute_start.minute for r in sq.read_final_minutes(spark, out).collect()] == [0]
+    assert sq.read_minute_speed_stats(spark, out).count() == 3
+
+
 @pytest.mark.parametrize("order", ["record_no", "timestamp", "lane"])
 def test_latest_positions_in_any_order(spark, scratch_dir, order):
     path = os.path.join(tables_root(), "sf0.001", "position_feed.parquet")
