@@ -25,6 +25,8 @@ GOOD_SCORE = 0.7
 SAMPLE_ROWS, SAMPLE_CHARS = 3_000, 20_000
 HIDDEN = 16
 STEPS, RATE = 300, 0.05
+# Holds the weights of words near 0, so that a word counts only if many documents bear it out.
+WORD_DECAY = 1e-3
 
 # Bytes by kind: small letters, capitals, digits, white space, sentence marks, bars,
 # other ASCII signs, and everything beyond ASCII.
@@ -38,7 +40,9 @@ KIND_OF = np.array(
 )
 # How far back a word is looked for to tell a repetition.
 BACK = (1, 2, 3, 4)
-FEATURES = KINDS + len(BACK) + 3
+# Words are told apart by a hash, as so many classes.
+WORD_CLASSES = 128
+FEATURES = KINDS + len(BACK) + 3 + WORD_CLASSES
 
 
 def encode_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +69,10 @@ def encode_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     columns.append((sizes / np.maximum(1, count) / 10.0)[:, None].clip(0, 5))
     columns.append((count / PASSAGE_WORDS)[:, None])
     columns.append(np.ones((total, 1)))
-    return np.concatenate(columns, axis=1), first
+    classes = np.bincount(passage * WORD_CLASSES + (found.hashes % np.uint64(WORD_CLASSES)).astype(np.int64), minlength=total * WORD_CLASSES)
+    # Roots, as a passage's counts are small and a word's first occurrence tells the most.
+    columns.append(np.sqrt(classes.reshape(total, WORD_CLASSES) / np.maximum(1, count)[:, None]))
+    return np.concatenate(columns, axis=1, dtype=np.float32), first
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -120,6 +127,7 @@ def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
     random = np.random.default_rng(0)
     shapes = [(FEATURES, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN, HIDDEN), (HIDDEN,), (HIDDEN,)]
     model = QualityModel(*[random.normal(0, 0.3, s) for s in shapes])
+    model.encoder[-WORD_CLASSES:] = 0
     parts = [(t or "").encode() for t in texts]
     if not parts:
         model.head[:] = 0
@@ -129,7 +137,9 @@ def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
     values = [model.encoder, model.content, model.gate, model.attention, model.head]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, STEPS + 1):
-        for v, g, m, s in zip(values, model.gradient(features, first, truth), mean, square):
+        gradient = model.gradient(features, first, truth)
+        gradient[0][-WORD_CLASSES:] += WORD_DECAY * model.encoder[-WORD_CLASSES:]
+        for v, g, m, s in zip(values, gradient, mean, square):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             v -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
