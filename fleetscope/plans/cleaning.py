@@ -118,11 +118,7 @@ _COUNTS_ALL = "counts_all"
 
 def _committed(spark: SparkSession, table: str) -> dict[int, str]:
     """run number -> attempt folder name, for every committed run."""
-    out = {}
-    for name in storage.list_names(spark, f"{table}/{_COMMITS}"):
-        if name.startswith("run-"):
-            out[int(name[len("run-"):])] = storage.read_text(spark, f"{table}/{_COMMITS}/{name}").strip()
-    return out
+    return storage.committed_folders(spark, f"{table}/{_COMMITS}")
 
 
 def _rows(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -199,7 +195,7 @@ def clean_incrementally(
     if not released.isEmpty():
         waiting = _rows(spark, [f"{table}/{_ROWS}/{done[r]}/outcome={_PENDING}" for r in earlier])
         waiting.join(released, "id", "left_semi").write.mode("errorifexists").parquet(f"{table}/{_RELEASED}/{attempt}")
-    storage.write_text_atomically(spark, f"{table}/{_COMMITS}/run-{run:09d}", attempt)
+    storage.commit_folder(spark, f"{table}/{_COMMITS}", run, attempt)
     return True
 
 

@@ -1,10 +1,10 @@
 """Ingest landed raw-trace CSV lines into a raw trace table, exactly once per file.
 
-Each run parses the lines of files not yet ingested in one pass and writes
-valid rows and quarantined lines together, split into two folders by
-outcome. The run's list of files is written last and then committed by an
-atomic marker; readers follow the markers only, so a stopped run is invisible
-and its files are simply parsed again by the next run.
+Each run first lists the files not yet ingested, then parses their lines and
+writes valid rows and quarantined lines together, split into two folders by
+outcome. An atomic marker commits the run at the end; readers follow the
+markers only, so a stopped run is invisible and its files are simply parsed
+again by the next run.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ INGESTED_SCHEMA = T.StructType(
 
 
 def _committed_runs(spark: SparkSession, table: str) -> list[str]:
-    names = [n for n in storage.list_names(spark, f"{table}/{_COMMITS}") if not n.startswith("_")]
-    return [storage.read_text(spark, f"{table}/{_COMMITS}/{n}").strip() for n in sorted(names)]
+    """Runs in order; a marker bears its run's name."""
+    return [n for n in storage.list_names(spark, f"{table}/{_COMMITS}") if not n.startswith("_")]
 
 
 def _done_file_paths(spark: SparkSession, table: str, runs: list[str]) -> list[str]:
@@ -46,21 +46,23 @@ def _done_file_paths(spark: SparkSession, table: str, runs: list[str]) -> list[s
 def ingest_landed_lines(lines: DataFrame, table: str, rollup_every: int = FILES_ROLLUP_EVERY) -> int:
     """Append the rows of files not yet ingested into ``table``; returns how many new files.
 
-    A rerun over the same files adds nothing.
+    A rerun over the same files adds nothing. Lines without a file's name count as one file.
     """
     spark = lines.sparkSession
     runs = _committed_runs(spark, table)
     done_paths = _done_file_paths(spark, table, runs)
+    files = lines.select("file").distinct()
     if runs:
-        done_files = spark.read.schema("file string").parquet(*done_paths)
-        fresh = lines.join(done_files, "file", "left_anti")
-    else:
-        fresh = lines
-    new_files = fresh.select("file").distinct()
-    # Counting new files reads only the file column; a rerun with nothing new
-    # stops here instead of parsing and writing empty outputs.
-    if new_files.isEmpty():
+        done = spark.read.schema("file string").parquet(*done_paths).withColumnRenamed("file", "_done")
+        files = files.join(done, F.col("file").eqNullSafe(F.col("_done")), "left_anti")
+    # Listing reads only the file column; a rerun with nothing new stops there.
+    new_files = storage.stored(files, "new_files")
+    n_files = new_files.count()
+    if n_files == 0:
         return 0
+    fresh = lines
+    if runs:
+        fresh = lines.join(new_files.withColumnRenamed("file", "_new"), F.col("file").eqNullSafe(F.col("_new")), "left_semi")
     stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     run_dir = f"{table}/{_RUNS}/{stamp}"
     classified = split_landed_lines(fresh).select(
@@ -73,7 +75,6 @@ def ingest_landed_lines(lines: DataFrame, table: str, rollup_every: int = FILES_
     )
     classified.write.mode("errorifexists").partitionBy("outcome").parquet(f"{run_dir}/parsed")
     new_files.write.mode("errorifexists").parquet(f"{run_dir}/files")
-    n_files = spark.read.parquet(f"{run_dir}/files").count()
     if (len(runs) + 1) % rollup_every == 0:
         every_file = spark.read.schema("file string").parquet(*done_paths, f"{run_dir}/files")
         every_file.write.mode("errorifexists").parquet(f"{run_dir}/files_all")

@@ -52,6 +52,25 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}")
 
 
+def commit_folder(spark: SparkSession, commits: str, number: int, folder: str) -> None:
+    """Make ``folder`` the one that holds run or batch ``number``, by a marker in ``commits`` named after both."""
+    write_text_atomically(spark, f"{commits}/{number:012d}.{folder}", folder)
+
+
+def committed_folders(spark: SparkSession, commits: str) -> dict[int, str]:
+    """The committed folder of every run or batch, in order, from one listing of the markers' names.
+
+    If two attempts at one number were both committed, as when a cluster starts a job
+    again that still runs, all readers take the one whose name comes first.
+    """
+    found: dict[int, str] = {}
+    for name in list_names(spark, commits):
+        number, _, folder = name.partition(".")
+        if number.isdigit() and folder:
+            found.setdefault(int(number), folder)
+    return found
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _jvm_path(spark, path)
     stream = fs.open(hpath)

@@ -45,26 +45,24 @@ def committed_batch_writer(table: str):
     """A ``foreachBatch`` function writing each micro-batch to its own folder.
 
     The batch's folder is committed by an atomic marker named after the batch
-    id; a batch replayed after a restart finds its marker and writes nothing.
+    id and the folder; a batch replayed after a restart finds its marker and writes nothing.
     A ``_batch`` column records the batch id.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{table}/{_COMMITS}/{batch_id:012d}"
-        if storage.exists(spark, marker):
+        if batch_id in storage.committed_folders(spark, f"{table}/{_COMMITS}"):
             return
         folder = f"b-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(f"{table}/{folder}")
-        storage.write_text_atomically(spark, marker, folder)
+        storage.commit_folder(spark, f"{table}/{_COMMITS}", batch_id, folder)
 
     return write
 
 
 def _committed(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """(batch id, folder) of every committed micro-batch, in batch order."""
-    names = [n for n in storage.list_names(spark, f"{table}/{_COMMITS}") if not n.startswith("_")]
-    return [(int(n), f"{table}/{storage.read_text(spark, f'{table}/{_COMMITS}/{n}').strip()}") for n in sorted(names)]
+    return [(number, f"{table}/{folder}") for number, folder in storage.committed_folders(spark, f"{table}/{_COMMITS}").items()]
 
 
 def committed_folders(spark: SparkSession, table: str) -> list[str]:
@@ -88,11 +86,11 @@ def read_committed(spark: SparkSession, table: str, declared: T.StructType) -> D
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    names = [n for n in storage.list_names(spark, f"{table}/{_SNAPSHOTS}") if not n.startswith("_")]
-    if not names:
+    snapshots = storage.committed_folders(spark, f"{table}/{_SNAPSHOTS}")
+    if not snapshots:
         return None
-    last = max(names)
-    return int(last), f"{table}/{storage.read_text(spark, f'{table}/{_SNAPSHOTS}/{last}').strip()}"
+    last = max(snapshots)
+    return last, f"{table}/{snapshots[last]}"
 
 
 def _newest_per_key(rows: DataFrame, declared: T.StructType, keys: list[str]) -> DataFrame:
@@ -145,5 +143,5 @@ def compact_latest(spark: SparkSession, table: str, declared: T.StructType, keys
     rows = _newest_per_key(_read_folders(spark, folders, declared), declared, keys)
     folder = f"s-{last:012d}-{uuid.uuid4().hex[:12]}"
     rows.select(*[f.name for f in _with_batch(declared).fields]).write.mode("errorifexists").parquet(f"{table}/{folder}")
-    storage.write_text_atomically(spark, f"{table}/{_SNAPSHOTS}/{last:012d}", folder)
+    storage.commit_folder(spark, f"{table}/{_SNAPSHOTS}", last, folder)
     return last

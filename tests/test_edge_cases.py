@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope import schema
+from fleetscope import schema, storage
 from fleetscope.operators import cleaning, metrics, ordering, selection
 from fleetscope.params import BoundingBox, TimeSpan
 from fleetscope.plans import cleaning as cleaning_plans
@@ -266,3 +266,10 @@ def test_stored_cleaning_reports_the_diagnostics_of_its_input(spark, odd, scratc
     assert result.rows_before == raw.count()
     assert_same_bag(rows_of(result.read(spark)), rows_of(cleaning.clean(raw)))
     assert result.read(spark).count() == result.rows_after
+
+
+def test_one_of_two_attempts_at_a_batch_counts(spark, scratch_dir):
+    for number, folder in [(2, "b"), (1, "x.y"), (2, "a")]:
+        storage.commit_folder(spark, scratch_dir, number, folder)
+    assert storage.committed_folders(spark, scratch_dir) == {1: "x.y", 2: "a"}
+    assert storage.committed_folders(spark, f"{scratch_dir}/none") == {}
