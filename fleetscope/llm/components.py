@@ -14,6 +14,14 @@ def _star(links: DataFrame) -> DataFrame:
     return links.join(least, "node")
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour (``other``) has no other neighbour at all."""
+    smaller = edges.select("node", F.lit(1).alias("smaller"))
+    larger = edges.select(F.col("other").alias("node"), F.lit(0).alias("smaller"))
+    counts = smaller.union(larger).groupBy("node").agg(F.sum("smaller").alias("smaller"), F.count("*").alias("neighbours"))
+    return counts.where("smaller > 0 and neighbours > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links`` (``a``, ``b``).
 
@@ -25,7 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).where("node <> other").distinct(),
         "component-links",
     )
-    before = None
     while True:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = _star(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
@@ -38,9 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "component-links",
         )
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if now == before:
+        if _only_stars(edges):
             break
-        before = now
     stars = edges.select("node", F.col("other").alias("component"))
     return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -38,8 +38,10 @@ HASH_BITS = np.uint64(64 - SLICE_TEXT_BITS)
 SKETCH_BITS = 512
 # A signature of fewer shingles says little. It is left out where a set has others to spare.
 LEAST_SHINGLES = 2
-# How many nodes of a group are compared with all others at first; four times as many in each later round.
+# How many nodes of a group are compared with all others at first, and by how much that grows from round to round.
+# Most groups are one component after the first round. A round has a dozen small jobs, so there should be few.
 HUBS = 1
+HUB_GROWTH = 16
 # The low bits of a signature tell its partition, the next one whether its band's number is odd,
 # and the one after that whether it has fewer than LEAST_SHINGLES.
 PARTITION_BITS = 15
@@ -314,7 +316,8 @@ def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
             # All groups are here still: their pairs are few for each node, but a sketch in every row would be much.
             pairs = pairs.select("a", "b").distinct().join(known.toDF("a", "n_a", "p_a"), "a").join(known.toDF("b", "n_b", "p_b"), "b")
         near = pairs.where(_may_be_similar(percent)).select("a", "n_a", "b", "n_b").distinct()
-        new = stored(_linked(docs, stored(near, "near-sets"), chosen, size, percent), "similar-sets")
+        near = stored(near, "near-sets")
+        new = near if near.isEmpty() else stored(_linked(docs, near, chosen, size, percent), "similar-sets")
         if not new.isEmpty():
             links = links.union(new)
             components = stored(connected_components(links), "set-components")
@@ -327,7 +330,7 @@ def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .select("signature", "node", "weight", "component")
         )
         groups = stored(left.join(known, "node"), "signature-groups")
-        hubs *= 4
+        hubs *= HUB_GROWTH
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("first")["key"].alias("stays"))
     found = named.join(ids, "component").select("node", "component_id", "stays")
