@@ -113,6 +113,22 @@ def test_a_full_slice_of_short_texts_keeps_its_last_shingles():
     assert sizes == [1] * (1 << 14)
 
 
+def test_components_of_random_links(spark):
+    """Trees, rings, repeated links, links from a node to itself, and no link at all."""
+    rng = random.Random(5)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    pairs += pairs[:20] + [(400 + i, 400 + (i + 1) % 9) for i in range(9)] + [(500, 500)]
+    least = {n: n for pair in pairs for n in pair if pair[0] != pair[1]}
+    for _ in least:
+        for a, b in pairs:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert len(found) == len(least)
+    assert {r.node: r.component for r in found} == least
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(200, 300), (300, 200), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
