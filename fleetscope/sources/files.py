scan_raw_csv: read only the first line of large files for their headers

Symptom: reading a folder of raw CSV files went through every file twice, once as text lines to find its header and once for its rows.
Evidence: on 1,919,053 rows the search for headers was a stage of its own, with 1,919,069 lines in, 16 headers out and 11 s of JVM CPU, as against 16 s for reading the rows.
Fix: files of 4 MB or more give their first line only. Smaller files, and large ones that don't start with their header, are still searched line by line, and Spark doesn't open the others for that.
Effect: at 1 GB of input CPU 719 -> 586 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3009 -> 2054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.18 -> 20.99 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 778 -> 627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.48 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,9 @@ _COMMITS = "_commits"
 TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # What no cell holds: only cells without anything in them are NULL, and "" is an empty text.
 NO_CELL = "\u0000"
+# Opening a file takes about as long as reading this many bytes, as Spark assumes too.
+LARGE_FILE = 4 << 20
+FILES_AT_ONCE = 16
 
 
 def write_cleaned_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
@@ -85,12 +90,29 @@ def read_cleaned_csv(spark: SparkSession, path: str, *, mode: str = "FAILFAST")
 
 
 def _file_headers(spark: SparkSession, path: str, wanted: list[str]) -> DataFrame:
-    """``_file`` and ``_names``, the lower-case column names of its header, for every file that names all ``wanted`` columns."""
+    """``_file`` and ``_names``, the lower-case column names of its header, for every file that names all ``wanted`` columns.
+
+    Of a large file only the first line is read, which nearly always is the header. Small
+    files, and large ones that start with something else, are searched line by line.
+    """
     line = F.lower(F.regexp_replace("value", "\ufeff", ""))
     names = F.transform(F.split(line, ","), lambda name: F.trim(F.replace(name, F.lit('"'), F.lit(""))))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), names.alias("_names"))
     required = F.array(*[F.lit(name.lower()) for name in wanted])
-    return lines.where(F.size(F.array_intersect("_names", required)) == len(wanted)).dropDuplicates(["_file"])
+
+    def headers(lines: DataFrame) -> DataFrame:
+        return lines.select("_file", names.alias("_names")).where(F.size(F.array_intersect("_names", required)) == len(wanted))
+
+    sizes = spark.read.format("binaryFile").load(path).where(F.col("length") >= LARGE_FILE)
+    large = [row[0] for row in sizes.select("_metadata.file_path").collect()]
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        first_lines = list(pool.map(lambda file: storage.first_line(spark, file), large))
+    first_lines = pa.table({"_file": pa.array(large, pa.string()), "value": pa.array(first_lines, pa.string())})
+    found = headers(spark.createDataFrame(first_lines))
+    other = sorted(set(large) - {row["_file"] for row in found.select("_file").collect()})
+    # Spark tells by these two columns which files it need not open.
+    searched = spark.read.text(path).where((F.col("_metadata.file_size") < LARGE_FILE) | F.col("_metadata.file_path").isin(other))
+    searched = headers(searched.select(F.col("_metadata.file_path").alias("_file"), "value"))
+    return searched.dropDuplicates(["_file"]).union(found)
 
 
 def read_raw_csv(spark: SparkSession, path: str, *, mode: str = "FAILFAST") -> DataFrame:

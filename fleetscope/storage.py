@@ -88,6 +88,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, uri: str, most: int = 1 << 16) -> str:
+    """The first line of a file, or nothing if it has ``most`` bytes or more; the rest is not read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.hadoop.util.LineReader(fs.open(hpath))
+    try:
+        line = jvm.org.apache.hadoop.io.Text()
+        return str(line.toString()) if reader.readLine(line, most, most) < most else ""
+    finally:
+        reader.close()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` (scheme and authority filled in)."""
     fs, hpath = _jvm_path(spark, path)

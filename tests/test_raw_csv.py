@@ -8,6 +8,7 @@ import pytest
 
 from fleetscope import schema
 from fleetscope.plans.cleaning import clean_csv_files
+from fleetscope.sources import files
 from fleetscope.sources.files import read_raw_csv
 from fleetscope.sources.landed_csv import landed_files
 from fleetscope.streaming import queries as sq
@@ -53,6 +54,21 @@ def test_bad_numbers_and_headers_fail(spark, scratch_dir):
         read_raw_csv(spark, f"{scratch_dir}/none")
 
 
+def test_large_files_are_not_read_through_for_their_headers(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "raw trace+é%20")
+    write(folder, "a 1.csv", ",".join(NAMES), ["1,veh1" + "," * 13] * 50)
+    write(folder, "b.csv", '﻿"lane",' + ",".join(NAMES[:10]), ["E1_0,2,veh2" + "," * 8, ""])
+    write(folder, "blank first.csv", "", [",".join(reversed(NAMES)), "," * 13 + "veh3,3"])
+    write(folder, "long.csv", ",".join([*NAMES, "x" * 70_000]), ["4,veh4" + "," * 14])
+    small = rows_of(read_raw_csv(spark, folder))
+    assert sorted({(r[0], r[1], r[10]) for r in small}, key=str) == [(1.0, "veh1", None), (2.0, "veh2", "E1_0"), (3.0, "veh3", None), (4.0, "veh4", None)]
+    monkeypatch.setattr(files, "LARGE_FILE", 1)
+    assert_same_bag(rows_of(read_raw_csv(spark, folder)), small)
+    # Only files that don't start with their header are named as those to search.
+    plan = files._file_headers(spark, folder, schema.USED_RAW_COLUMNS)._jdf.queryExecution().toString()
+    assert "blank%20first.csv" in plan and "long.csv" in plan and "a%201.csv" not in plan
+
+
 def landed(scratch_dir) -> str:
     """130 good lines of one vehicle over two files, one bad line, and a vehicle with few lines."""
     folder = os.path.join(scratch_dir, "landed here+now")
