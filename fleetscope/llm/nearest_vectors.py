op12_nearest_embeddings: start each search from what earlier ones read

Symptom: the search for the nearest vectors spent most of its CPU in Python, comparing bounds again and again for every group of queries.
Evidence: on 51,282 vectors the search took 401 of 668 CPU seconds a GB. Each group of 64 queries went through the bounds of shallow readings again, which rule out nearly nothing, with four matrix products and a full sort at each.
Fix: a block's lists are read further only when a group of queries needs it, and later groups start from there. The vectors with the highest lower bounds are scored in full, so fewer others stay in the running. Numbers take the smallest kind that keeps all sums exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 213 -> 173 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2110 -> 686 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 176 -> 40 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 0.6 GB of input CPU 214 -> 163 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,58 +28,65 @@ BLOCK_VALUES = 1 << 20
 QUERIES_AT_ONCE = 64
 # Shares of the lists that are read from either end before bounds are compared.
 DEPTHS = (1 / 8, 1 / 4, 3 / 8, 1 / 2)
-# Vectors still in the running that are scored in full, for each query.
+# Vectors still in the running that are scored in full, for each query on average.
 FINALISTS = 200
 
 LONGEST = (1 << 63) - 1
+# Kinds of numbers, and below what size they hold all sums exactly; Python's whole numbers always do.
+KINDS = ((np.float32, 2**24), (np.float64, 2**53), (object, float("inf")))
 
 
 class Block:
-    """Some vectors of whole numbers with their ids, and the bounds that reading their lists gives."""
+    """Some vectors of whole numbers with their ids, and what has been read of their lists."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[by_id], vectors[by_id]
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
         self.known = np.zeros_like(self.vectors)
-        self.unread = np.ones(self.vectors.shape, dtype=bool)
-        self.read = 0
-        self.bounds: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def after(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest that every component can be after ``step`` more readings."""
-        while len(self.bounds) <= step:
-            until = int(np.ceil(len(self.ids) * DEPTHS[len(self.bounds)]))
-            for part in (self.order[self.read : until], self.order[len(self.ids) - until : len(self.ids) - self.read]):
-                np.put_along_axis(self.known, part, np.take_along_axis(self.vectors, part, 0), 0)
-                np.put_along_axis(self.unread, part, False, 0)
-            ends = (np.take_along_axis(self.known, self.order[[at]], 0) for at in (until - 1, len(self.ids) - until))
-            self.bounds.append(tuple(np.where(self.unread, end, self.known) for end in ends))
-            self.read = until
-        return self.bounds[step]
+        self.unread = np.ones_like(self.vectors)
+        self.read = self.readings = 0
+        self.read_on()
+
+    def read_on(self) -> None:
+        """Read all lists to the next depth; what is still unread lies between the last entries read."""
+        count, until = len(self.ids), int(np.ceil(len(self.ids) * DEPTHS[self.readings]))
+        for part in (self.order[self.read : until], self.order[count - until : count - self.read]):
+            np.put_along_axis(self.known, part, np.take_along_axis(self.vectors, part, 0), 0)
+            np.put_along_axis(self.unread, part, 0, 0)
+        self.ends = [np.take_along_axis(self.vectors, self.order[[at]], 0) for at in (until - 1, count - until)]
+        self.read, self.readings = until, self.readings + 1
+
+    def running(self, query_ids: np.ndarray, queries: np.ndarray, most: int) -> np.ndarray:
+        """For each query, which vectors can be among its ``most`` best, by what has been read."""
+        others = query_ids[:, None] != self.ids
+        at_ends = [queries * end for end in self.ends]
+        known = queries @ self.known.T
+        least = np.where(others, known + np.minimum(*at_ends) @ self.unread.T, -np.inf)
+        greatest = known + np.maximum(*at_ends) @ self.unread.T
+        # The vectors with the highest lower bounds are scored in full: as many others are as good as the worst of them.
+        most = min(most, len(self.ids))
+        leading = np.argpartition(least, -most, axis=1)[:, -most:]
+        scores = (self.vectors[leading] @ queries[:, :, None])[:, :, 0]
+        bar = np.where(np.take_along_axis(others, leading, 1), scores, -np.inf).min(axis=1)
+        return others & (greatest >= bar[:, None])
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, most: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Places and scores of each query's ``most`` best vectors, its own id left out; ties go to the smaller id."""
-        found: list = [None] * len(queries)
-        rising, falling = np.maximum(queries, 0).T, np.minimum(queries, 0).T
-        going = np.arange(len(queries))
-        for step in range(len(DEPTHS)):
-            low, high = self.after(step)
-            least = low @ rising[:, going] + high @ falling[:, going]
-            greatest = high @ rising[:, going] + low @ falling[:, going]
-            others = self.ids[:, None] != query_ids[going]
-            least = np.where(others, least, -np.inf)
-            bar = np.sort(least, axis=0)[-min(most, len(least))]
-            running = others & (greatest >= bar)
-            ready = (running.sum(axis=0) <= FINALISTS) | (step == len(DEPTHS) - 1)
-            for column in np.flatnonzero(ready):
-                at = np.flatnonzero(running[:, column])
-                scores = self.vectors[at] @ queries[going[column]]
-                first = np.argsort(-scores, kind="stable")[:most]
-                found[going[column]] = at[first], scores[first]
-            going = going[~ready]
-            if not len(going):
-                break
+        """Places and scores of each query's ``most`` best vectors, its own id left out; ties go to the smaller id.
+
+        What was read for earlier queries is known from the start, and one query with many
+        vectors in the running doesn't take the lists further if the others have few.
+        """
+        running = self.running(query_ids, queries, most)
+        while running.sum() > FINALISTS * len(queries) and self.readings < len(DEPTHS):
+            self.read_on()
+            running = self.running(query_ids, queries, most)
+        found = []
+        for query, left in zip(queries, running):
+            at = np.flatnonzero(left)
+            scores = self.vectors[at] @ query
+            first = np.argsort(-scores, kind="stable")[:most]
+            found.append((at[first], scores[first]))
         return found
 
 
@@ -87,6 +94,11 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def _largest(vectors: np.ndarray) -> float:
+    """The largest component by size, but 1 at least."""
+    return float(np.abs(vectors.astype(float)).max(initial=1))
+
+
 def _search(most: int):
     """For sorted rows, a block's vectors before the queries that it meets: the best of every query in it."""
 
@@ -109,16 +121,15 @@ def _search(most: int):
                 if not parts:
                     continue
                 if block is None:
-                    block = Block(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-                    widest = float(np.abs(block.vectors.astype(float)).max(initial=0))
+                    widest = max(_largest(part) for _, part in parts)
                 for start in range(0, len(ids), QUERIES_AT_ONCE):
                     own, asked = ids[start : start + QUERIES_AT_ONCE], vectors[start : start + QUERIES_AT_ONCE]
-                    # Sums below 2**53 are exact in doubles; larger ones take Python's whole numbers.
-                    exact = widest * float(np.abs(asked.astype(float)).max(initial=0)) * max(1, width) < 2**53
-                    kind = float if exact else object
-                    if block.vectors.dtype != kind:
-                        block = Block(block.ids, block.vectors.astype(np.int64).astype(kind))
-                    found = block.best(own, asked.astype(kind), most)
+                    sums = widest * _largest(asked) * max(1, width)
+                    needed = next(i for i, (_, exact_below) in enumerate(KINDS) if sums < exact_below)
+                    if block is None or needed > kind:
+                        kind = needed
+                        block = Block(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).astype(KINDS[kind][0]))
+                    found = block.best(own, asked.astype(KINDS[kind][0]), most)
                     sizes = [len(at) for at, _ in found]
                     asking = np.repeat(np.arange(start, start + len(found)), sizes)
                     scores = [max(-LONGEST - 1, min(LONGEST, int(s))) for _, part in found for s in part]

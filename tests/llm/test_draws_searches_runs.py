@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.llm.importance_sampling import BLOCK, crc32_of_spans, documents_like_benchmark, resample
-from fleetscope.llm.nearest_vectors import nearest, nearest_embeddings, whole_vectors
+from fleetscope.llm.nearest_vectors import Block, nearest, nearest_embeddings, whole_vectors
 from fleetscope.llm.periodic_runs import collapse_runs, find_runs, run_digest
 
 from .corpora import documents, no_documents, odd_documents, prose
@@ -117,6 +117,27 @@ def test_nearest_of_repeated_rows_and_none(spark):
     assert nearest(vectors.where("vec_id = 1"), vectors.where("vec_id = 1")).count() == 0
 
 
+def test_later_queries_use_what_was_read_for_earlier_ones():
+    pick = np.random.default_rng(3)
+    vectors = pick.integers(-99, 100, (3_000, 8)).astype(np.float32)
+    block, ids, readings = Block(np.arange(3_000), vectors), np.arange(0, 3_000, 50), []
+    for some in np.split(ids, 4):
+        for query, (at, scores) in zip(some, block.best(some, vectors[some], 5)):
+            products = sorted((-int(p), i) for i, p in enumerate(vectors @ vectors[query]) if i != query)
+            assert list(zip((-scores).tolist(), at.tolist())) == products[:5]
+        readings.append(block.readings)
+    assert len(set(readings)) == 1 and block.read < 1_500
+
+
+def test_nearest_of_queries_of_very_different_sizes(spark):
+    small = [(i, [float(i % 7), 1.0 + i % 5, -2.0]) for i in range(1, 200)]
+    large = [(50 * i, [2.0 ** (6 * i), 1.0, 0.0]) for i in range(4, 8)]
+    expected = nearest_by_loops(small) + [row for query in large for row in nearest_by_loops([*small, query]) if row[0] == query[0]]
+    vectors = whole_vectors(vector_rows(spark, [(*r, 1, "x") for r in small + large]))
+    found = nearest(vectors.where("vec_id % 50 = 0"), vectors.where("vec_id < 200"))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def runs_by_loops(words: list, least_words: int = 24, least_times: int = 3) -> list[tuple]:
     smallest: dict = {}
     for period in range(1, len(words) // least_times + 1):
