@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.importance_sampling import BLOCK, crc32_of_spans, documents_like_benchmark, resample
 from fleetscope.llm.nearest_vectors import Block, nearest, nearest_embeddings, whole_vectors
-from fleetscope.llm.periodic_runs import collapse_runs, find_runs, run_digest
+from fleetscope.llm.periodic_runs import collapse_runs, find_runs, opening_lags, run_digest, runs_of_texts
 
 from .corpora import documents, no_documents, odd_documents, prose
 
@@ -176,6 +176,19 @@ def test_runs_equal_plain_loops():
         assert find_runs(words) == runs_by_loops(words), seed
 
 
+def test_runs_of_many_texts_stay_within_each():
+    # Made up: texts that would go on repeating in the next one.
+    texts = [[1, 2] * 12, [1, 2] * 12, [], [1, 2] * 11, [1], ["a"] * 23, ["a"] * 24, *map(repetitive_words, range(100)), [2] * 30]
+    assert runs_of_texts(texts) == [runs_by_loops(words) for words in texts]
+    assert runs_of_texts(texts, 5, 4) == [runs_by_loops(words, 5, 4) for words in texts]
+    assert runs_of_texts([]) == [] and runs_of_texts([[], []]) == [[], []]
+
+
+def test_a_lag_opens_once_for_all_words_that_match():
+    assert opening_lags(np.array([*range(7), *[7, 8, 9] * 100]), 100)[0] == (10, 3)
+    assert len(opening_lags(np.array([*range(7), *[7, 8, 9] * 100]), 100)) < 50
+
+
 def test_long_repetitive_texts_take_few_steps():
     assert find_runs(["a"] * 100_000) == [(0, 100_000, 1)]
     assert find_runs(list(range(20_000)) * 4) == [(0, 80_000, 20_000)]
@@ -195,6 +208,13 @@ def test_collapsed_texts_and_their_digest(spark):
     assert digest[3]["runs_sha256"] == digest[3]["collapsed_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_texts_are_collapsed_alike_however_many_at_once(spark, monkeypatch):
+    rows = odd_documents(spark).union(documents(spark, {20: "la " * 40, 21: "la " * 40, 22: "so la " * 20, 23: prose(3, 80)}))
+    together = sorted(map(repr, collapse_runs(rows).collect()))
+    monkeypatch.setattr("fleetscope.llm.periodic_runs.SLICE_BYTES", 1)
+    assert sorted(map(repr, collapse_runs(rows).collect())) == together
+
+
 def test_runs_of_odd_and_no_rows(spark):
     assert collapse_runs(odd_documents(spark)).where(F.col("collapsed").isNull()).count() == 0
     assert collapse_runs(odd_documents(spark)).count() == odd_documents(spark).count()
